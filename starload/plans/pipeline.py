@@ -1,0 +1,195 @@
+"""The incremental bike load with durable, re-runnable writes.
+
+Layout under the warehouse root (plain Parquet, one writer at a time)::
+
+    stage/batch_id=N/       accepted records as raw documents with lineage
+    quarantine/batch_id=N/  bad lines with their reason
+    dim/batch_id=N/         the whole bike dimension as it stood after batch N
+    facts/batch_id=N/       the batch's factless theft facts
+    load_log/               one row per completed batch
+
+For each run of pending batches the steps are: stage, quarantine, dimension
+snapshots, facts, and only then the load-log rows. Readers see logged batches
+only, so a run stopped half-way leaves nothing visible; rerunning it
+overwrites the same batch partitions (dynamic partition overwrite) and
+reuses the batch times, giving the same rows and keys as an uninterrupted
+load. Several pending batches are applied in one pass (:func:`scd2.backfill`
+on top of the last logged snapshot), which equals applying them one by one.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starload.operators import facts as facts_op
+from starload.operators import scd2
+from starload.plans import bikes
+from starload.session import materialize
+from starload.sources import landed
+
+STAGE_COLUMNS = ["raw", "filename", "copied_at", "ingested_at", "url", "batch_id", "line_no", "element"]
+LOG_SCHEMA = "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint, max_dim_sk bigint"
+
+
+class LoadInterrupted(RuntimeError):
+    """Raised when a load is told to stop after a given step (used to rehearse recovery)."""
+
+
+class BatchOrderError(ValueError):
+    """A pending batch is not later than the last logged one."""
+
+
+@dataclass
+class Warehouse:
+    """Paths of one warehouse and the clock that dates its batches."""
+
+    root: str
+    clock: bikes.BatchClock
+
+    def path(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}"
+
+    # ----- readers (logged batches only) -------------------------------------------------
+
+    def _exists(self, spark: SparkSession, table: str) -> bool:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return p.getFileSystem(conf).exists(p)
+
+    def log(self, spark: SparkSession) -> DataFrame:
+        if not self._exists(spark, "load_log"):
+            return spark.createDataFrame([], LOG_SCHEMA)
+        return spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+
+    def last_logged(self, spark: SparkSession):
+        rows = self.log(spark).orderBy(F.desc("batch_id")).limit(1).collect()
+        return rows[0] if rows else None
+
+    def _logged_only(self, spark: SparkSession, table: str) -> DataFrame:
+        # The log has one small row per batch.
+        done = F.broadcast(self.log(spark).select("batch_id"))
+        return spark.read.parquet(self.path(table)).join(done, "batch_id", "left_semi")
+
+    def stage(self, spark: SparkSession) -> DataFrame:
+        """Staged rows; ``ingested_at`` is the load-log mark of their batch (NULL while pending)."""
+        rows = spark.read.parquet(self.path("stage")).drop("ingested_at")
+        marks = F.broadcast(self.log(spark).select("batch_id", "ingested_at"))
+        return rows.join(marks, "batch_id", "left").select(*STAGE_COLUMNS)
+
+    def pending(self, spark: SparkSession) -> DataFrame:
+        return self.stage(spark).filter(F.col("ingested_at").isNull())
+
+    def facts(self, spark: SparkSession) -> DataFrame:
+        return self._logged_only(spark, "facts").select(*facts_op.FACT_COLUMNS)
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path("quarantine"))
+
+    def dimension(self, spark: SparkSession, at_batch: int | None = None) -> DataFrame:
+        """The dimension snapshot of the last logged batch (at or before ``at_batch``)."""
+        log = self.log(spark)
+        if at_batch is not None:
+            log = log.filter(F.col("batch_id") <= at_batch)
+        last = log.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return None
+        snap = spark.read.parquet(self.path("dim")).filter(F.col("batch_id") == last)
+        return snap.select(*scd2.BIKE_SPEC.columns)
+
+    # ----- the load ------------------------------------------------------------------------
+
+    def load(self, lines: DataFrame, batches: list[int] | None = None, stop_after: str | None = None) -> list[int]:
+        """Load every pending batch of ``lines`` (or only ``batches``) in batch order.
+
+        Returns the batches logged. ``stop_after`` in {'stage', 'dim',
+        'facts'} raises :class:`LoadInterrupted` after that write, before the
+        log, as a crash there would.
+        """
+        spark = lines.sparkSession
+        last = self.last_logged(spark)
+        done = {r[0] for r in self.log(spark).select("batch_id").collect()}
+        available = [r[0] for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
+        todo = [b for b in available if b not in done and (batches is None or b in batches)]
+        if not todo:
+            return []
+        if last is not None and self.clock.ts_of(todo[0]) <= last["batch_ts"]:
+            raise BatchOrderError(f"batch {todo[0]} is not later than logged batch {last['batch_id']}")
+        self._load_run(spark, lines.filter(F.col("batch_id").isin(todo)), todo, last, stop_after)
+        return todo
+
+    def _overwrite(self, df: DataFrame, table: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path(table)))
+
+    def _load_run(self, spark, lines: DataFrame, todo: list[int], last, stop_after: str | None) -> None:
+        clock = self.clock
+        classified = landed.classify_lines(landed.distinct_lines(lines)).persist()
+        try:
+            records = landed.explode_records(landed.accepted_lines(classified))
+            staged = records.select(
+                "raw", "filename", clock.ts("batch_id").alias("copied_at"),
+                F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element",
+            )
+            self._overwrite(staged, "stage")
+            self._overwrite(landed.quarantine(classified), "quarantine")
+        finally:
+            classified.unpersist()
+        if stop_after == "stage":
+            raise LoadInterrupted("stopped after staging")
+
+        # Work from the durable stage, not from the raw lines.
+        stage_rows = spark.read.parquet(self.path("stage")).filter(F.col("batch_id").isin(todo))
+        lineage = stage_rows.select("batch_id", "filename", "line_no", "element", "url", "raw")
+        landed_at = lines.select("filename", "line_no", "landed_at").dropDuplicates(["filename", "line_no"])
+        typed = landed.typed_fields(lineage.join(landed_at, ["filename", "line_no"])).withColumn("batch_ts", clock.ts())
+        typed = materialize(typed)
+
+        base = self.dimension(spark) if last is not None else None
+        dim = materialize(bikes.dimension(typed, base=base))
+        self._overwrite(snapshots(dim, spark, todo, clock), "dim")
+        if stop_after == "dim":
+            raise LoadInterrupted("stopped after the dimension snapshots")
+
+        start = int(last["max_fact_sk"]) if last is not None else 0
+        facts = bikes.facts(typed, dim, start=start)
+        self._overwrite(facts, "facts")
+        if stop_after == "facts":
+            raise LoadInterrupted("stopped after the facts")
+
+        written = spark.read.parquet(self.path("facts")).filter(F.col("batch_id").isin(todo))
+        per_batch = written.groupBy("batch_id").agg(F.count("*").alias("records"), F.max("surrogateId").alias("_mx"))
+        dims = spark.read.parquet(self.path("dim")).filter(F.col("batch_id").isin(todo)).groupBy("batch_id").agg(
+            F.max("surrogateId").alias("max_dim_sk")
+        )
+        # Fact keys grow with the batch, so the running maximum is the batch's own.
+        log_rows = per_batch.join(dims, "batch_id", "left").select(
+            F.col("batch_id").cast("long"), clock.ts().alias("batch_ts"), clock.ts().alias("ingested_at"),
+            "records", F.col("_mx").alias("max_fact_sk"), "max_dim_sk",
+        )
+        missing = set(todo) - {r[0] for r in per_batch.select("batch_id").collect()}
+        if missing:
+            raise RuntimeError(f"batches without facts: {sorted(missing)}")
+        log_rows.write.mode("append").parquet(self.path("load_log"))
+
+
+def snapshots(dim: DataFrame, spark: SparkSession, batch_ids: list[int], clock) -> DataFrame:
+    """The dimension as it stood after each of ``batch_ids``, tagged with ``batch_id``.
+
+    A version belongs to the snapshot of batch b when it began at or before
+    b's time; it is still open there when it ended later.
+    """
+    # One row per batch of this run; safe to broadcast.
+    batches = F.broadcast(spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint").withColumn("_ts", clock.ts()))
+    joined = dim.join(batches, F.col("valid_from") <= F.col("_ts"))
+    still_open = F.col("valid_to") > F.col("_ts")
+    return joined.select(
+        *[c for c in scd2.BIKE_SPEC.columns if c not in ("valid_to", "isActive", "entryHash")],
+        F.when(still_open, scd2.open_end()).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("isActive") | still_open).alias("isActive"),
+        "entryHash", "batch_id",
+    )
