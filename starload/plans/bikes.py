@@ -1,7 +1,7 @@
 """The bike star schema, computed from landed lines as DataFrames.
 
 ``records -> typed fields -> dimension (type-2) -> facts (with bike_sk)``.
-These are the pure transformations; :mod:`starload.plans.pipeline` runs the
+These are the pure transformations; :mod:`starload.plans.warehouse` runs the
 same steps batch by batch with durable writes.
 """
 
@@ -18,8 +18,11 @@ from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.sources import landed
 
-# Order of records inside a batch; the last one per key wins.
+# Global order of records: facts and record keys are numbered in it, and
+# inside a batch the last record per key wins.
 RECORD_ORDER = ["batch_id", "landed_at", "filename", "line_no", "element"]
+# Landing batch N is loaded at midnight ending its day: 2026-09-01 + N days.
+FEED_ORIGIN = dt.datetime(2026, 9, 1)
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,9 @@ class BatchClock:
         return self.origin + dt.timedelta(days=batch_id * self.step_days)
 
 
+FEED_CLOCK = BatchClock(FEED_ORIGIN)
+
+
 def typed_records(lines: DataFrame, clock: BatchClock) -> DataFrame:
     """Accepted, de-duplicated records with typed fields and their batch time."""
     return landed.typed_fields(landed.records(lines)).withColumn("batch_ts", clock.ts())

@@ -3,23 +3,26 @@
 Layout under the warehouse root (plain Parquet, one writer at a time)::
 
     stage/batch_id=N/       accepted records as raw documents with lineage
-    quarantine/batch_id=N/  bad lines with their reason
+    quarantine/batch_id=N/  bad lines of rejected files, with their reason
     dim/batch_id=N/         the whole bike dimension as it stood after batch N
     facts/batch_id=N/       the batch's factless theft facts
-    load_log/               one row per completed batch
-
-For each run of pending batches the steps are: stage, quarantine, dimension
-snapshots, facts, and only then the load-log rows. Readers see logged batches
-only, so a run stopped half-way leaves nothing visible; rerunning it
-overwrites the same batch partitions (dynamic partition overwrite) and
-reuses the batch times, giving the same rows and keys as an uninterrupted
-load. Several pending batches are applied in one pass (:func:`scd2.backfill`
-on top of the last logged snapshot), which equals applying them one by one.
+    load_log/               one row per completed batch (its processing mark)
+
+For each run of pending batches the steps are: stage and quarantine, the
+dimension snapshots, the facts, and only then the load-log rows. Readers see
+logged batches only, so a run stopped half-way leaves nothing visible;
+rerunning it overwrites the same batch partitions and reuses the batch times,
+giving the same rows and keys as an uninterrupted load. Several pending
+batches are applied in one pass (:func:`starload.operators.scd2.backfill` on
+top of the last logged snapshot), which equals applying them one by one.
+
+Spark's Parquet tables have no UPDATE: the processing mark of a staged row
+is not written into the stage but read from the load log, which only grows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,8 @@ from starload.session import materialize
 from starload.sources import landed
 
 STAGE_COLUMNS = ["raw", "filename", "copied_at", "ingested_at", "url", "batch_id", "line_no", "element"]
-LOG_SCHEMA = "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint, max_dim_sk bigint"
+LOG_SCHEMA = "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint"
+QUARANTINE_COLUMNS = ["filename", "line_no", "batch_id", "reason", "line"]
 
 
 class LoadInterrupted(RuntimeError):
@@ -53,25 +57,29 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    # ----- readers (logged batches only) -------------------------------------------------
-
     def _exists(self, spark: SparkSession, table: str) -> bool:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path(table))
         return p.getFileSystem(conf).exists(p)
 
+    # ----- readers ----------------------------------------------------------------------
+
     def log(self, spark: SparkSession) -> DataFrame:
+        """The load log: one row per completed batch (a few bytes each)."""
         if not self._exists(spark, "load_log"):
             return spark.createDataFrame([], LOG_SCHEMA)
         return spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
 
+    def logged_batches(self, spark: SparkSession) -> set[int]:
+        return {r[0] for r in self.log(spark).select("batch_id").collect()}
+
     def last_logged(self, spark: SparkSession):
         rows = self.log(spark).orderBy(F.desc("batch_id")).limit(1).collect()
         return rows[0] if rows else None
 
     def _logged_only(self, spark: SparkSession, table: str) -> DataFrame:
-        # The log has one small row per batch.
+        # The log has one small row per batch, so broadcasting it is safe.
         done = F.broadcast(self.log(spark).select("batch_id"))
         return spark.read.parquet(self.path(table)).join(done, "batch_id", "left_semi")
 
@@ -82,15 +90,20 @@ class Warehouse:
         return rows.join(marks, "batch_id", "left").select(*STAGE_COLUMNS)
 
     def pending(self, spark: SparkSession) -> DataFrame:
-        return self.stage(spark).filter(F.col("ingested_at").isNull())
+        """Staged rows of batches not yet marked as processed."""
+        rows = spark.read.parquet(self.path("stage"))
+        done = F.broadcast(self.log(spark).select("batch_id"))
+        return rows.join(done, "batch_id", "left_anti").select(*STAGE_COLUMNS)
 
     def facts(self, spark: SparkSession) -> DataFrame:
         return self._logged_only(spark, "facts").select(*facts_op.FACT_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("quarantine"))
+        if not self._exists(spark, "quarantine"):
+            return spark.createDataFrame([], "filename string, line_no int, batch_id bigint, reason string, line string")
+        return spark.read.parquet(self.path("quarantine")).select(*QUARANTINE_COLUMNS)
 
-    def dimension(self, spark: SparkSession, at_batch: int | None = None) -> DataFrame:
+    def dimension(self, spark: SparkSession, at_batch: int | None = None) -> DataFrame | None:
         """The dimension snapshot of the last logged batch (at or before ``at_batch``)."""
         log = self.log(spark)
         if at_batch is not None:
@@ -101,9 +114,53 @@ class Warehouse:
         snap = spark.read.parquet(self.path("dim")).filter(F.col("batch_id") == last)
         return snap.select(*scd2.BIKE_SPEC.columns)
 
-    # ----- the load ------------------------------------------------------------------------
+    # ----- writers ----------------------------------------------------------------------
+
+    def _overwrite(self, df: DataFrame, table: str) -> None:
+        """Replace the partitions of the batches present in ``df``; other batches stay."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path(table)))
 
-    def load(self, lines: DataFrame, batches: list[int] | None = None, stop_after: str | None = None) -> list[int]:
+    def stage_batches(self, lines: DataFrame, batch_ids: Iterable[int] | None = None) -> None:
+        """Stage accepted records and quarantine bad lines of the given (default: all) batches.
+
+        Copies of a landed file count once. The physical stage also keeps
+        ``landed_at``, which orders records inside a batch.
+        """
+        if batch_ids is not None:
+            lines = lines.filter(F.col("batch_id").isin(list(batch_ids)))
+        classified = landed.classify_lines(landed.distinct_lines(lines)).persist()
+        try:
+            records = landed.explode_records(landed.accepted_lines(classified))
+            staged = records.select(
+                "raw", "filename", self.clock.ts("batch_id").alias("copied_at"),
+                F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element",
+                "landed_at",
+            )
+            self._overwrite(staged, "stage")
+            self._overwrite(landed.quarantine(classified), "quarantine")
+        finally:
+            classified.unpersist()
+
+    def mark(self, spark: SparkSession, batch_ids: Iterable[int], records: DataFrame | None = None) -> None:
+        """Append a processing mark for each batch not yet marked; earlier marks never change."""
+        done = self.logged_batches(spark)
+        new = sorted(b for b in batch_ids if b not in done)
+        if not new:
+            return
+        rows = spark.createDataFrame([(b,) for b in new], "batch_id bigint").withColumns({
+            "batch_ts": self.clock.ts(), "ingested_at": self.clock.ts(),
+        })
+        if records is None:
+            records = spark.createDataFrame([], "batch_id bigint, records bigint, max_fact_sk bigint")
+        rows = rows.join(F.broadcast(records), "batch_id", "left")
+        rows.select("batch_id", "batch_ts", "ingested_at", "records", "max_fact_sk").write.mode("append").parquet(
+            self.path("load_log")
+        )
+
+    # ----- the load ---------------------------------------------------------------------
+
+    def load(self, lines: DataFrame, batches: Iterable[int] | None = None, stop_after: str | None = None) -> list[int]:
         """Load every pending batch of ``lines`` (or only ``batches``) in batch order.
 
         Returns the batches logged. ``stop_after`` in {'stage', 'dim',
@@ -112,41 +169,26 @@ class Warehouse:
         """
         spark = lines.sparkSession
         last = self.last_logged(spark)
-        done = {r[0] for r in self.log(spark).select("batch_id").collect()}
-        available = [r[0] for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
-        todo = [b for b in available if b not in done and (batches is None or b in batches)]
+        done = self.logged_batches(spark)
+        wanted = None if batches is None else set(batches)
+        available = [r[0] for r in lines.select("batch_id").distinct().collect()]
+        todo = sorted(b for b in available if b not in done and (wanted is None or b in wanted))
         if not todo:
             return []
         if last is not None and self.clock.ts_of(todo[0]) <= last["batch_ts"]:
             raise BatchOrderError(f"batch {todo[0]} is not later than logged batch {last['batch_id']}")
-        self._load_run(spark, lines.filter(F.col("batch_id").isin(todo)), todo, last, stop_after)
+        self._load_run(spark, lines, todo, last, stop_after)
         return todo
 
-    def _overwrite(self, df: DataFrame, table: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(table)))
-
     def _load_run(self, spark, lines: DataFrame, todo: list[int], last, stop_after: str | None) -> None:
         clock = self.clock
-        classified = landed.classify_lines(landed.distinct_lines(lines)).persist()
-        try:
-            records = landed.explode_records(landed.accepted_lines(classified))
-            staged = records.select(
-                "raw", "filename", clock.ts("batch_id").alias("copied_at"),
-                F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element",
-            )
-            self._overwrite(staged, "stage")
-            self._overwrite(landed.quarantine(classified), "quarantine")
-        finally:
-            classified.unpersist()
+        self.stage_batches(lines, todo)
         if stop_after == "stage":
             raise LoadInterrupted("stopped after staging")
 
         # Work from the durable stage, not from the raw lines.
         stage_rows = spark.read.parquet(self.path("stage")).filter(F.col("batch_id").isin(todo))
-        lineage = stage_rows.select("batch_id", "filename", "line_no", "element", "url", "raw")
-        landed_at = lines.select("filename", "line_no", "landed_at").dropDuplicates(["filename", "line_no"])
-        typed = landed.typed_fields(lineage.join(landed_at, ["filename", "line_no"])).withColumn("batch_ts", clock.ts())
+        typed = landed.typed_fields(stage_rows.drop("copied_at", "ingested_at")).withColumn("batch_ts", clock.ts())
         typed = materialize(typed)
 
         base = self.dimension(spark) if last is not None else None
@@ -155,26 +197,17 @@ class Warehouse:
         if stop_after == "dim":
             raise LoadInterrupted("stopped after the dimension snapshots")
 
-        start = int(last["max_fact_sk"]) if last is not None else 0
-        facts = bikes.facts(typed, dim, start=start)
-        self._overwrite(facts, "facts")
+        start = int(last["max_fact_sk"] or 0) if last is not None else 0
+        self._overwrite(bikes.facts(typed, dim, start=start), "facts")
         if stop_after == "facts":
             raise LoadInterrupted("stopped after the facts")
 
         written = spark.read.parquet(self.path("facts")).filter(F.col("batch_id").isin(todo))
-        per_batch = written.groupBy("batch_id").agg(F.count("*").alias("records"), F.max("surrogateId").alias("_mx"))
-        dims = spark.read.parquet(self.path("dim")).filter(F.col("batch_id").isin(todo)).groupBy("batch_id").agg(
-            F.max("surrogateId").alias("max_dim_sk")
-        )
-        # Fact keys grow with the batch, so the running maximum is the batch's own.
-        log_rows = per_batch.join(dims, "batch_id", "left").select(
-            F.col("batch_id").cast("long"), clock.ts().alias("batch_ts"), clock.ts().alias("ingested_at"),
-            "records", F.col("_mx").alias("max_fact_sk"), "max_dim_sk",
+        # Fact keys grow with the batch, so a batch's maximum is the running maximum.
+        per_batch = written.groupBy("batch_id").agg(
+            F.count("*").alias("records"), F.max("surrogateId").alias("max_fact_sk")
         )
-        missing = set(todo) - {r[0] for r in per_batch.select("batch_id").collect()}
-        if missing:
-            raise RuntimeError(f"batches without facts: {sorted(missing)}")
-        log_rows.write.mode("append").parquet(self.path("load_log"))
+        self.mark(spark, todo, per_batch)
 
 
 def snapshots(dim: DataFrame, spark: SparkSession, batch_ids: list[int], clock) -> DataFrame:
