@@ -17,6 +17,8 @@ from starload.operators import scd2
 from starload.operators.scd2 import OWNER_SPEC
 
 EXTRACT_COLUMNS = ["sugid", "snapshot_date", "id", "name", "postcode"]
+# Classes of an owner between two consecutive extracts.
+CLASSES = ("new", "absent", "changed", "unchanged")
 
 
 def latest_rows(snapshots: DataFrame) -> DataFrame:
@@ -103,10 +105,8 @@ def diff_extracts(snapshots: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
     )
     counts = both.groupBy("snapshot_date", cls.alias("class")).agg(F.count("*").alias("owners"))
-    classes = F.broadcast(
-        snapshots.sparkSession.createDataFrame([(c,) for c in ("new", "absent", "changed", "unchanged")], "class string")
-    )
-    grid = pairs.select("snapshot_date").crossJoin(classes)
+    # Every later extract gets all four classes, listed in place rather than joined.
+    grid = pairs.select("snapshot_date", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("class"))
     return grid.join(counts, ["snapshot_date", "class"], "left").select(
         "snapshot_date", "class", F.coalesce("owners", F.lit(0)).alias("owners")
     )
@@ -143,3 +143,177 @@ def validate(snapshots: DataFrame) -> DataFrame:
         "padded_names", "lower_postcodes", F.coalesce("new_owners", F.lit(0)).alias("new_owners"),
         F.coalesce("missing_owners", F.lit(0)).alias("missing_owners"),
     )
+
+
+# ----- jobs: each takes (spark, folder) and reads ``owner_snapshots`` from the folder -------
+
+
+def _snapshots(spark, folder: str) -> DataFrame:
+    from starload.session import use_utc
+    from starload.sources.tables import read_table
+
+    use_utc(spark)
+    return read_table(spark, folder, "owner_snapshots").select(*EXTRACT_COLUMNS)
+
+
+def _first_load(spark, folder: str):
+    """(D1, E2 one row per id, T2): the first-load dimension and the second extract."""
+    e1, e2, t1, t2 = first_two(_snapshots(spark, folder))
+    return scd2.initial_load(e1, OWNER_SPEC, t1), e2, t2
+
+
+def _hashed(extract_rows: DataFrame) -> DataFrame:
+    return scd2.with_hash(extract_rows, OWNER_SPEC)
+
+
+def scd2_initial_load(spark, folder: str) -> DataFrame:
+    """Every owner of the earliest extract as one active version, keys dense in id order."""
+    e1, _, t1, _ = first_two(_snapshots(spark, folder))
+    return scd2.initial_load(e1, OWNER_SPEC, t1)
+
+
+def changed_extract_rows(d1: DataFrame, e2: DataFrame) -> DataFrame:
+    """Rows of ``e2`` (five extract columns) whose id's active version has another hash."""
+    current = scd2.active(d1, OWNER_SPEC).select(F.col("userId").alias("id"), F.col("userHash").alias("_dim_hash"))
+    return _hashed(e2).join(current, "id").filter(F.col("userHash") != F.col("_dim_hash")).select(*EXTRACT_COLUMNS)
+
+
+def scd2_changed_rows(spark, folder: str) -> DataFrame:
+    """Owners of the second extract whose active version differs (new ids excluded)."""
+    d1, e2, _ = _first_load(spark, folder)
+    return changed_extract_rows(d1, e2)
+
+
+def scd2_expire(spark, folder: str) -> DataFrame:
+    """The first-load dimension with the active versions of changed owners closed."""
+    d1, e2, t2 = _first_load(spark, folder)
+    return scd2.expire(d1, changed_extract_rows(d1, e2), OWNER_SPEC, t2)
+
+
+def scd2_insert_versions(spark, folder: str) -> DataFrame:
+    """New active versions for changed and new owners of the second extract."""
+    d1, e2, t2 = _first_load(spark, folder)
+    return scd2.new_versions(scd2.latest_per_key(e2, OWNER_SPEC), d1, OWNER_SPEC, t2)
+
+
+def scd2_insert_changed_only(spark, folder: str) -> DataFrame:
+    """New active versions for changed owners only; newcomers are ignored."""
+    d1, e2, t2 = _first_load(spark, folder)
+    spec = scd2.Scd2Spec(**{**OWNER_SPEC.__dict__, "insert_new": False})
+    return scd2.new_versions(scd2.latest_per_key(e2, spec), d1, spec, t2)
+
+
+def scd2_apply(spark, folder: str) -> DataFrame:
+    """The second extract applied to the first-load dimension: expired plus inserted versions."""
+    d1, e2, t2 = _first_load(spark, folder)
+    return scd2.apply(d1, e2, OWNER_SPEC, t2)
+
+
+def join_stage_dimension(spark, folder: str) -> DataFrame:
+    """Each second-extract owner with its active version's key and hash (NULL without one)."""
+    d1, e2, _ = _first_load(spark, folder)
+    current = scd2.active(d1, OWNER_SPEC).select(
+        F.col("userId").alias("id"), F.col("sugId").alias("dim_sugId"), F.col("userHash").alias("dim_hash")
+    )
+    return _hashed(e2).join(current, "id", "left").select(
+        "id", F.col("userHash").alias("new_hash"), "dim_sugId", "dim_hash"
+    )
+
+
+def join_semi_changed(spark, folder: str) -> DataFrame:
+    """First-load dimension rows of the owners that changed in the second extract."""
+    d1, e2, _ = _first_load(spark, folder)
+    changed = changed_extract_rows(d1, e2).select(F.col("id").alias("userId"))
+    return d1.join(changed, "userId", "left_semi").select(*OWNER_SPEC.columns)
+
+
+def join_anti_new(spark, folder: str) -> DataFrame:
+    """Second-extract owners the first-load dimension has never seen."""
+    d1, e2, _ = _first_load(spark, folder)
+    return e2.join(d1.select(F.col("userId").alias("id")), "id", "left_anti").select(*EXTRACT_COLUMNS)
+
+
+def refresh_table(extract_rows: DataFrame, path: str) -> None:
+    """Replace the extract table at ``path`` with ``extract_rows``; earlier contents are gone."""
+    extract_rows.write.mode("overwrite").parquet(path)
+
+
+def refresh_in_turn(spark, snapshots: DataFrame, path: str) -> DataFrame:
+    """Refresh the extract table with each daily extract in date order; return the table afterwards.
+
+    The extracts are first written once partitioned by day, so each refresh
+    reads only its own day.
+    """
+    from starload.session import work_dir
+
+    by_day = work_dir(spark, "extracts-by-day")
+    snapshots.write.partitionBy("snapshot_date").parquet(by_day)
+    source = spark.read.parquet(by_day)
+    for day in extract_dates(source):
+        refresh_table(source.filter(F.col("snapshot_date") == F.lit(day)).select(*EXTRACT_COLUMNS), path)
+    return spark.read.parquet(path).select(*EXTRACT_COLUMNS)
+
+
+def table_full_refresh(spark, folder: str) -> DataFrame:
+    """The owner extract table after refreshing it with every daily extract in turn."""
+    from starload.session import work_dir
+
+    return refresh_in_turn(spark, _snapshots(spark, folder), work_dir(spark, "owner-extract"))
+
+
+def dimension_snapshots(dim: DataFrame, days: DataFrame, spec: scd2.Scd2Spec = OWNER_SPEC) -> DataFrame:
+    """The dimension as it stood after each load time in ``days`` (columns batch_ts, snapshot_date)."""
+    joined = dim.join(F.broadcast(days), F.col("valid_from") <= F.col("batch_ts"))
+    still_open = F.col("valid_to") > F.col("batch_ts")
+    return joined.select(
+        *[c for c in spec.columns if c not in ("valid_to", "isActive")],
+        F.when(still_open, scd2.open_end()).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("isActive") | still_open).alias("isActive"),
+        "snapshot_date",
+    )
+
+
+def load_with_snapshots(spark, snapshots: DataFrame, root: str, insert_new: bool = True) -> DataFrame:
+    """Version all extracts, keeping the extract table and one dimension snapshot per extract.
+
+    Writes ``root/extract`` (refreshed with each extract in turn) and
+    ``root/dim/snapshot_date=D`` (the dimension after extract D) and returns
+    the dimension after the last extract, read back.
+    """
+    from starload.session import materialize
+
+    refresh_in_turn(spark, snapshots, f"{root}/extract")
+    dim = materialize(load_all(snapshots, insert_new=insert_new))
+    # One row per extract day.
+    days = snapshots.select("snapshot_date").distinct().withColumn("batch_ts", F.col("snapshot_date").cast("timestamp_ntz"))
+    dimension_snapshots(dim, days).write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{root}/dim")
+    last = days.agg(F.max("snapshot_date")).first()[0]
+    saved = spark.read.parquet(f"{root}/dim").filter(F.col("snapshot_date") == F.lit(last))
+    return saved.select(*OWNER_SPEC.columns)
+
+
+def owner_dim_load(spark, folder: str) -> DataFrame:
+    """The owner dimension over all extracts, new owners inserted, one saved snapshot per extract."""
+    from starload.session import work_dir
+
+    return load_with_snapshots(spark, _snapshots(spark, folder), work_dir(spark, "owner-dim"))
+
+
+def owner_dim_walkthrough(spark, folder: str) -> DataFrame:
+    """The owner dimension when only owners of the first extract are ever versioned."""
+    return load_all(_snapshots(spark, folder), insert_new=False)
+
+
+def owner_moves(spark, folder: str) -> DataFrame:
+    """Postcode changes between consecutive versions of each owner."""
+    return moves(load_all(_snapshots(spark, folder)))
+
+
+def snapshot_diff(spark, folder: str) -> DataFrame:
+    """New, absent, changed and unchanged owners between consecutive extracts."""
+    return diff_extracts(_snapshots(spark, folder))
+
+
+def owner_snapshot_validation(spark, folder: str) -> DataFrame:
+    """Fault counts of each daily extract."""
+    return validate(_snapshots(spark, folder))

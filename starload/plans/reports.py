@@ -105,11 +105,13 @@ def stage_reconciliation(stage_typed: DataFrame, facts: DataFrame, dim: DataFram
 def hot_keys(typed: DataFrame, top: int = 10) -> DataFrame:
     """Keys with the most records and their share of all records (NULL keys only in the total)."""
     per_key = typed.groupBy("id").agg(F.count("*").alias("records"))
-    total = per_key.agg(F.sum("records").alias("total"))
-    ranked = per_key.filter(F.col("id").isNotNull()).orderBy(F.desc("records"), F.asc("id")).limit(top)
-    ranked = ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("records"), F.asc("id"))))
-    return ranked.crossJoin(F.broadcast(total)).select(
-        F.col("rank").cast("int"), "id", "records", (F.col("records") / F.col("total")).alias("share")
+    total = per_key.agg(F.sum("records")).scalar()
+    order = [F.desc("records"), F.asc("id")]
+    # The window runs over the ten rows the top-k step keeps.
+    ranked = per_key.filter(F.col("id").isNotNull()).orderBy(*order).limit(top)
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.select(
+        F.col("rank").cast("int"), "id", "records", (F.col("records") / total).cast("double").alias("share")
     )
 
 
@@ -247,8 +249,5 @@ def frequent_places(facts: DataFrame, support: float = 0.01) -> DataFrame:
     placed = facts.filter(F.col("fact") == "stolen").withColumn("place", normalized_text(F.col("location")))
     placed = placed.filter(F.col("place").isNotNull() & (F.col("place") != ""))
     counts = placed.groupBy("place").agg(F.count("*").alias("reports_est"))
-    total = counts.agg(F.sum("reports_est").alias("n"))
-    # A single-row total.
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("reports_est") >= F.lit(support) * F.col("n")).select(
-        "place", "reports_est"
-    )
+    total = counts.agg(F.sum("reports_est")).scalar()
+    return counts.filter(F.col("reports_est") >= F.lit(support) * total).select("place", "reports_est")

@@ -78,20 +78,24 @@ class Warehouse:
         rows = self.log(spark).orderBy(F.desc("batch_id")).limit(1).collect()
         return rows[0] if rows else None
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A batch-partitioned table, with ``batch_id`` typed BIGINT as written."""
+        return spark.read.parquet(self.path(table)).withColumn("batch_id", F.col("batch_id").cast("long"))
+
     def _logged_only(self, spark: SparkSession, table: str) -> DataFrame:
         # The log has one small row per batch, so broadcasting it is safe.
         done = F.broadcast(self.log(spark).select("batch_id"))
-        return spark.read.parquet(self.path(table)).join(done, "batch_id", "left_semi")
+        return self.read(spark, table).join(done, "batch_id", "left_semi")
 
     def stage(self, spark: SparkSession) -> DataFrame:
         """Staged rows; ``ingested_at`` is the load-log mark of their batch (NULL while pending)."""
-        rows = spark.read.parquet(self.path("stage")).drop("ingested_at")
+        rows = self.read(spark, "stage").drop("ingested_at")
         marks = F.broadcast(self.log(spark).select("batch_id", "ingested_at"))
         return rows.join(marks, "batch_id", "left").select(*STAGE_COLUMNS)
 
     def pending(self, spark: SparkSession) -> DataFrame:
         """Staged rows of batches not yet marked as processed."""
-        rows = spark.read.parquet(self.path("stage"))
+        rows = self.read(spark, "stage")
         done = F.broadcast(self.log(spark).select("batch_id"))
         return rows.join(done, "batch_id", "left_anti").select(*STAGE_COLUMNS)
 
@@ -101,7 +105,7 @@ class Warehouse:
     def quarantine(self, spark: SparkSession) -> DataFrame:
         if not self._exists(spark, "quarantine"):
             return spark.createDataFrame([], "filename string, line_no int, batch_id bigint, reason string, line string")
-        return spark.read.parquet(self.path("quarantine")).select(*QUARANTINE_COLUMNS)
+        return self.read(spark, "quarantine").select(*QUARANTINE_COLUMNS)
 
     def dimension(self, spark: SparkSession, at_batch: int | None = None) -> DataFrame | None:
         """The dimension snapshot of the last logged batch (at or before ``at_batch``)."""
@@ -111,7 +115,7 @@ class Warehouse:
         last = log.agg(F.max("batch_id")).first()[0]
         if last is None:
             return None
-        snap = spark.read.parquet(self.path("dim")).filter(F.col("batch_id") == last)
+        snap = self.read(spark, "dim").filter(F.col("batch_id") == last)
         return snap.select(*scd2.BIKE_SPEC.columns)
 
     # ----- writers ----------------------------------------------------------------------
@@ -187,7 +191,7 @@ class Warehouse:
             raise LoadInterrupted("stopped after staging")
 
         # Work from the durable stage, not from the raw lines.
-        stage_rows = spark.read.parquet(self.path("stage")).filter(F.col("batch_id").isin(todo))
+        stage_rows = self.read(spark, "stage").filter(F.col("batch_id").isin(todo))
         typed = landed.typed_fields(stage_rows.drop("copied_at", "ingested_at")).withColumn("batch_ts", clock.ts())
         typed = materialize(typed)
 
@@ -202,7 +206,7 @@ class Warehouse:
         if stop_after == "facts":
             raise LoadInterrupted("stopped after the facts")
 
-        written = spark.read.parquet(self.path("facts")).filter(F.col("batch_id").isin(todo))
+        written = self.read(spark, "facts").filter(F.col("batch_id").isin(todo))
         # Fact keys grow with the batch, so a batch's maximum is the running maximum.
         per_batch = written.groupBy("batch_id").agg(
             F.count("*").alias("records"), F.max("surrogateId").alias("max_fact_sk")
