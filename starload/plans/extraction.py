@@ -129,3 +129,27 @@ def pages_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The bike dimension loaded from extraction runs, each run one batch, in run order."""
     typed = run_records(api_pages(spark, folder))
     return scd2.backfill(typed, PAGE_SPEC, batch_col="run_id", ts_col="batch_ts").select(*PAGE_SPEC.columns)
+
+
+def extract_and_land(spark: SparkSession, url_template: str, runs: list[int], lake_root: str,
+                     pages_per_run: tuple[int, int] = (1, 8), partitions: int = 8) -> DataFrame:
+    """Fetch every page of the given runs once, land the raw responses, then land their records.
+
+    The responses are written as they came (``lake_root/responses``) before
+    anything reads them, so a retried task never changes what later steps
+    see. Returns one row per requested page: run_id, page, url, fetched,
+    accepted, reason and records (elements of an accepted page).
+    """
+    fetched = pages.read_paged(spark, url_template, runs, pages=pages_per_run, partitions=partitions)
+    fetched.write.mode("overwrite").parquet(f"{lake_root}/responses")
+    landed_responses = spark.read.parquet(f"{lake_root}/responses").withColumns({
+        "page_id": F.xxhash64("run_id", "page"),
+        "http_status": F.when(F.col("ok"), F.lit(200)),
+        "fetched_at": F.lit(None).cast("timestamp_ntz"),
+    })
+    land_pages(landed_responses, lake_root)
+    status = pages.page_status(landed_responses)
+    return status.select(
+        "run_id", "page", "url", F.col("ok").alias("fetched"), F.col("reason").isNull().alias("accepted"), "reason",
+        F.when(F.col("reason").isNull(), F.size("bikes")).otherwise(0).cast("long").alias("records"),
+    )

@@ -37,6 +37,8 @@ from starload.sources import landed
 STAGE_COLUMNS = ["raw", "filename", "copied_at", "ingested_at", "url", "batch_id", "line_no", "element"]
 LOG_SCHEMA = "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint"
 QUARANTINE_COLUMNS = ["filename", "line_no", "batch_id", "reason", "line"]
+# Stage sub-partition written by batch loads; a stream writes one per micro-batch.
+BATCH_SOURCE = "load"
 
 
 class LoadInterrupted(RuntimeError):
@@ -120,29 +122,39 @@ class Warehouse:
 
     # ----- writers ----------------------------------------------------------------------
 
-    def _overwrite(self, df: DataFrame, table: str) -> None:
-        """Replace the partitions of the batches present in ``df``; other batches stay."""
+    def _overwrite(self, df: DataFrame, table: str, by: tuple[str, ...] = ("batch_id",)) -> None:
+        """Replace the partitions present in ``df``; other partitions stay."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(table)))
+         .partitionBy(*by).parquet(self.path(table)))
+
+    def stage_classified(self, classified: DataFrame, source: str) -> None:
+        """Stage the accepted records of classified lines and quarantine the bad lines.
+
+        Rows go to ``stage/batch_id=N/source=S`` and ``quarantine/...``
+        likewise; writing the same ``source`` again replaces what it wrote,
+        so a retried write never duplicates rows. The physical stage also
+        keeps ``landed_at``, which orders records inside a batch.
+        """
+        records = landed.explode_records(landed.accepted_lines(classified))
+        staged = records.select(
+            "raw", "filename", self.clock.ts("batch_id").alias("copied_at"),
+            F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element",
+            "landed_at", F.lit(source).alias("source"),
+        )
+        self._overwrite(staged, "stage", by=("batch_id", "source"))
+        bad = landed.quarantine(classified).withColumn("source", F.lit(source))
+        self._overwrite(bad, "quarantine", by=("batch_id", "source"))
 
     def stage_batches(self, lines: DataFrame, batch_ids: Iterable[int] | None = None) -> None:
         """Stage accepted records and quarantine bad lines of the given (default: all) batches.
 
-        Copies of a landed file count once. The physical stage also keeps
-        ``landed_at``, which orders records inside a batch.
+        Copies of a landed file count once.
         """
         if batch_ids is not None:
             lines = lines.filter(F.col("batch_id").isin(list(batch_ids)))
         classified = landed.classify_lines(landed.distinct_lines(lines)).persist()
         try:
-            records = landed.explode_records(landed.accepted_lines(classified))
-            staged = records.select(
-                "raw", "filename", self.clock.ts("batch_id").alias("copied_at"),
-                F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element",
-                "landed_at",
-            )
-            self._overwrite(staged, "stage")
-            self._overwrite(landed.quarantine(classified), "quarantine")
+            self.stage_classified(classified, BATCH_SOURCE)
         finally:
             classified.unpersist()
 
@@ -164,8 +176,12 @@ class Warehouse:
 
     # ----- the load ---------------------------------------------------------------------
 
+    def _check_order(self, todo: list[int], last) -> None:
+        if last is not None and self.clock.ts_of(todo[0]) <= last["batch_ts"]:
+            raise BatchOrderError(f"batch {todo[0]} is not later than logged batch {last['batch_id']}")
+
     def load(self, lines: DataFrame, batches: Iterable[int] | None = None, stop_after: str | None = None) -> list[int]:
-        """Load every pending batch of ``lines`` (or only ``batches``) in batch order.
+        """Stage and apply every pending batch of ``lines`` (or only ``batches``) in batch order.
 
         Returns the batches logged. ``stop_after`` in {'stage', 'dim',
         'facts'} raises :class:`LoadInterrupted` after that write, before the
@@ -175,21 +191,48 @@ class Warehouse:
         last = self.last_logged(spark)
         done = self.logged_batches(spark)
         wanted = None if batches is None else set(batches)
+        # One small row per batch.
         available = [r[0] for r in lines.select("batch_id").distinct().collect()]
         todo = sorted(b for b in available if b not in done and (wanted is None or b in wanted))
         if not todo:
             return []
-        if last is not None and self.clock.ts_of(todo[0]) <= last["batch_ts"]:
-            raise BatchOrderError(f"batch {todo[0]} is not later than logged batch {last['batch_id']}")
-        self._load_run(spark, lines, todo, last, stop_after)
-        return todo
-
-    def _load_run(self, spark, lines: DataFrame, todo: list[int], last, stop_after: str | None) -> None:
-        clock = self.clock
+        self._check_order(todo, last)
         self.stage_batches(lines, todo)
         if stop_after == "stage":
             raise LoadInterrupted("stopped after staging")
+        self._apply(spark, todo, last, stop_after)
+        return todo
+
+    def staged_batches(self, spark: SparkSession) -> list[int]:
+        """Batch ids present in the stage."""
+        if not self._exists(spark, "stage"):
+            return []
+        return sorted(r[0] for r in self.read(spark, "stage").select("batch_id").distinct().collect())
+
+    def apply_pending(self, spark: SparkSession, ready_before=None, stop_after: str | None = None) -> list[int]:
+        """Apply staged batches not yet logged, in batch order; return them.
+
+        With ``ready_before`` (a datetime) only batches whose load time is
+        before it are applied, and the first batch that is not ready stops
+        the run, so batches are never applied out of order.
+        """
+        last = self.last_logged(spark)
+        done = self.logged_batches(spark)
+        todo = []
+        for b in self.staged_batches(spark):
+            if b in done:
+                continue
+            if ready_before is not None and self.clock.ts_of(b) >= ready_before:
+                break
+            todo.append(b)
+        if not todo:
+            return []
+        self._check_order(todo, last)
+        self._apply(spark, todo, last, stop_after)
+        return todo
 
+    def _apply(self, spark, todo: list[int], last, stop_after: str | None) -> None:
+        clock = self.clock
         # Work from the durable stage, not from the raw lines.
         stage_rows = self.read(spark, "stage").filter(F.col("batch_id").isin(todo))
         typed = landed.typed_fields(stage_rows.drop("copied_at", "ingested_at")).withColumn("batch_ts", clock.ts())

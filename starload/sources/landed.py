@@ -101,7 +101,11 @@ def file_counts(lines: DataFrame) -> DataFrame:
     ``records`` counts objects plus array elements of valid lines, as if the
     file were accepted.
     """
-    classified = classify_lines(distinct_lines(lines))
+    return file_counts_classified(classify_lines(distinct_lines(lines)))
+
+
+def file_counts_classified(classified: DataFrame) -> DataFrame:
+    """:func:`file_counts` over lines already de-duplicated and classified."""
     n_records = F.size(J.elements(F.col("parsed"), F.col("kind")))
     per_line = classified.select(
         "filename", "batch_id",
