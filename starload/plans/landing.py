@@ -118,7 +118,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     # Written once by batch; each append then reads only its own partition.
     by_batch = work_dir(spark, "append-source")
     rows.write.partitionBy("batch_id").parquet(by_batch)
-    source = spark.read.parquet(by_batch)
+    source = spark.read.parquet(by_batch).withColumn("batch_id", F.col("batch_id").cast("long"))
     batch_ids = sorted(r[0] for r in source.select("batch_id").distinct().collect())
     for b in batch_ids:
         part = source.filter(F.col("batch_id") == b).select(*[c for c in STAGE_COLUMNS if c != "ingested_at"])
@@ -173,3 +173,16 @@ def hot_key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_bikes_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of the distinct keys of each batch."""
     return reports.distinct_keys_estimate(_typed(spark, folder))
+
+
+# ----- reference SQL (DuckDB, tables as views under their names) ---------------------------
+
+LATE_FILES_SQL = """WITH f AS (SELECT filename, min(landed_at) AS landed_at, min(batch_id) AS batch_id
+           FROM landed_lines GROUP BY filename),
+t AS (SELECT *, TIMESTAMP '2026-09-01 00:00:00' + batch_id * INTERVAL 1 DAY AS batch_ts FROM f)
+SELECT filename, batch_id, landed_at, CAST(floor(epoch_us(landed_at - batch_ts) / 3600000000) AS BIGINT) AS hours_late
+FROM t WHERE landed_at >= batch_ts"""
+REPEATED_LANDINGS_SQL = """WITH l AS (SELECT filename, line_no, count(*) AS n, min(batch_id) AS batch_id
+           FROM landed_lines GROUP BY filename, line_no)
+SELECT filename, min(batch_id) AS batch_id, max(n) AS copies, sum(n) - count(*) AS extra_rows
+FROM l GROUP BY filename HAVING max(n) > 1"""

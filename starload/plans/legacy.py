@@ -69,3 +69,47 @@ def legacy_dim_repair(spark: SparkSession, folder: str) -> DataFrame:
     """A clean history from the old versions: repeats dropped, periods chained, one active version."""
     versions, _ = _tables(spark, folder)
     return audit.repair_history(versions, BIKE_SPEC)
+
+
+# ----- reference SQL (DuckDB, tables as views under their names) ---------------------------
+
+_COLUMNS = {
+    "bike_versions": ["surrogateId", "id", "description", "frame_model", "manufacturer_name", "serial",
+                      "valid_from", "valid_to", "isActive", "entryHash"],
+    "theft_events": ["surrogateId", "bikeid", "date", "fact", "location"],
+}
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
+    f"{str(c in REQUIRED[t]).lower()} AS required, "
+    f"{str(c in REQUIRED[t]).lower()} AND count(*) FILTER (WHERE \"{c}\" IS NULL) > 0 AS violated FROM {t}"
+    for t, cols in _COLUMNS.items() for c in cols
+)
+DUPLICATE_KEYS_SQL = """SELECT 'bike_versions.surrogateId' AS check_name, CAST(surrogateId AS VARCHAR) AS value, count(*) AS occurrences
+FROM bike_versions WHERE surrogateId IS NOT NULL GROUP BY surrogateId HAVING count(*) > 1
+UNION ALL
+SELECT 'bike_versions.id active', id, count(*) FROM bike_versions WHERE isActive AND id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'theft_events.surrogateId', CAST(surrogateId AS VARCHAR), count(*) FROM theft_events
+WHERE surrogateId IS NOT NULL GROUP BY surrogateId HAVING count(*) > 1"""
+ORPHAN_FACTS_SQL = """SELECT surrogateId, 'bike' AS check_name, CAST(bikeid AS VARCHAR) AS value FROM theft_events t
+WHERE bikeid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bike_versions v WHERE v.id = CAST(t.bikeid AS VARCHAR))
+UNION ALL
+SELECT surrogateId, 'date', strftime(date, '%Y-%m-%d') FROM theft_events
+WHERE date IS NOT NULL AND (date < DATE '2000-01-01' OR date > DATE '2027-05-18')"""
+BROKEN_PERIODS_SQL = """WITH v AS (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from, surrogateId) AS nxt
+           FROM bike_versions WHERE id IS NOT NULL)
+SELECT id, surrogateId, 'overlap' AS problem FROM v WHERE valid_to > nxt
+UNION ALL SELECT id, surrogateId, 'gap' FROM v WHERE valid_to < nxt
+UNION ALL SELECT id, surrogateId, 'inactive_open' FROM v WHERE NOT isActive AND valid_to = TIMESTAMP '9999-02-20 00:00:00'
+UNION ALL SELECT id, surrogateId, 'active_closed' FROM v WHERE isActive AND valid_to <> TIMESTAMP '9999-02-20 00:00:00'
+UNION ALL SELECT id, NULL, 'multiple_active' FROM v GROUP BY id HAVING count(*) FILTER (WHERE isActive) > 1
+UNION ALL SELECT id, NULL, 'no_active' FROM v GROUP BY id HAVING count(*) FILTER (WHERE isActive) = 0"""
+REPAIRED_HISTORY_SQL = """WITH v AS (SELECT * FROM bike_versions WHERE id IS NOT NULL),
+kept AS (SELECT * FROM v QUALIFY lag(row(description, frame_model, manufacturer_name, serial))
+             OVER (PARTITION BY id ORDER BY valid_from, surrogateId)
+         IS DISTINCT FROM row(description, frame_model, manufacturer_name, serial))
+SELECT surrogateId, id, description, frame_model, manufacturer_name, serial, valid_from,
+       coalesce(lead(valid_from) OVER w, TIMESTAMP '9999-02-20 00:00:00') AS valid_to,
+       lead(valid_from) OVER w IS NULL AS isActive,
+       md5(to_json([id, description, frame_model, manufacturer_name, serial])::VARCHAR) AS entryHash
+FROM kept WINDOW w AS (PARTITION BY id ORDER BY valid_from, surrogateId)"""

@@ -317,3 +317,104 @@ def snapshot_diff(spark, folder: str) -> DataFrame:
 def owner_snapshot_validation(spark, folder: str) -> DataFrame:
     """Fault counts of each daily extract."""
     return validate(_snapshots(spark, folder))
+
+
+# ----- reference SQL (DuckDB, tables as views under their names) ---------------------------
+# Written with window functions over whole extracts, independent of the join-based operators.
+
+_OWNER_HASH = "md5(to_json([id, name, postcode])::VARCHAR)"
+_OPEN_END_SQL = "TIMESTAMP '9999-02-20 00:00:00'"
+_FIRST_TWO_EXTRACTS_SQL = f"""
+e AS (SELECT * FROM owner_snapshots QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY sugid DESC) = 1),
+days AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n FROM (SELECT DISTINCT snapshot_date FROM owner_snapshots)),
+e1 AS (SELECT e.* FROM e JOIN days USING (snapshot_date) WHERE n = 1),
+e2 AS (SELECT e.* FROM e JOIN days USING (snapshot_date) WHERE n = 2),
+t2 AS (SELECT CAST(snapshot_date AS TIMESTAMP) AS t FROM days WHERE n = 2),
+d1 AS (SELECT row_number() OVER (ORDER BY id) AS sugId, id AS userId, name, postcode,
+              CAST(snapshot_date AS TIMESTAMP) AS valid_from, {_OPEN_END_SQL} AS valid_to, true AS isActive,
+              {_OWNER_HASH} AS userHash FROM e1),
+h2 AS (SELECT e2.*, {_OWNER_HASH} AS h FROM e2),
+changed AS (SELECT h2.sugid, h2.snapshot_date, h2.id, h2.name, h2.postcode
+            FROM h2 JOIN d1 ON d1.userId = h2.id AND d1.isActive WHERE d1.userHash <> h2.h)"""
+
+FIRST_LOAD_SQL = f"WITH {_FIRST_TWO_EXTRACTS_SQL} SELECT * FROM d1"
+CHANGED_OWNERS_SQL = f"WITH {_FIRST_TWO_EXTRACTS_SQL} SELECT * FROM changed"
+_EXPIRED_SQL = """SELECT sugId, userId, name, postcode, valid_from,
+       CASE WHEN isActive AND userId IN (SELECT id FROM changed) THEN (SELECT t FROM t2) ELSE valid_to END AS valid_to,
+       CASE WHEN isActive AND userId IN (SELECT id FROM changed) THEN false ELSE isActive END AS isActive,
+       userHash FROM d1"""
+EXPIRED_VERSIONS_SQL = f"WITH {_FIRST_TWO_EXTRACTS_SQL} {_EXPIRED_SQL}"
+
+
+def _inserted_sql(join: str, where: str) -> str:
+    return f"""SELECT (SELECT max(sugId) FROM d1) + row_number() OVER (ORDER BY h2.id) AS sugId, h2.id AS userId,
+       h2.name, h2.postcode, (SELECT t FROM t2) AS valid_from, {_OPEN_END_SQL} AS valid_to, true AS isActive,
+       h2.h AS userHash
+FROM h2 {join} d1 ON d1.userId = h2.id AND d1.isActive WHERE {where}"""
+
+
+INSERTED_VERSIONS_SQL = f"WITH {_FIRST_TWO_EXTRACTS_SQL} " + _inserted_sql(
+    "LEFT JOIN", "d1.userId IS NULL OR d1.userHash <> h2.h")
+INSERTED_CHANGED_ONLY_SQL = f"WITH {_FIRST_TWO_EXTRACTS_SQL} " + _inserted_sql("JOIN", "d1.userHash <> h2.h")
+APPLIED_EXTRACT_SQL = (f"WITH {_FIRST_TWO_EXTRACTS_SQL} {_EXPIRED_SQL} UNION ALL "
+                       + _inserted_sql("LEFT JOIN", "d1.userId IS NULL OR d1.userHash <> h2.h"))
+EXTRACT_TO_ACTIVE_SQL = f"""WITH {_FIRST_TWO_EXTRACTS_SQL}
+SELECT h2.id, h2.h AS new_hash, d1.sugId AS dim_sugId, d1.userHash AS dim_hash
+FROM h2 LEFT JOIN d1 ON d1.userId = h2.id AND d1.isActive"""
+VERSIONS_OF_CHANGED_SQL = f"WITH {_FIRST_TWO_EXTRACTS_SQL} SELECT * FROM d1 WHERE userId IN (SELECT id FROM changed)"
+UNSEEN_OWNERS_SQL = f"""WITH {_FIRST_TWO_EXTRACTS_SQL}
+SELECT sugid, snapshot_date, id, name, postcode FROM e2 WHERE id NOT IN (SELECT userId FROM d1)"""
+LATEST_EXTRACT_SQL = """SELECT sugid, snapshot_date, id, name, postcode FROM owner_snapshots
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM owner_snapshots)"""
+
+
+def _history_sql(first_extract_only: bool) -> str:
+    keep = "WHERE id IN (SELECT id FROM e WHERE snapshot_date = (SELECT min(snapshot_date) FROM e))" \
+        if first_extract_only else ""
+    return f"""WITH e AS (SELECT * FROM owner_snapshots
+           QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY sugid DESC) = 1),
+h AS (SELECT *, {_OWNER_HASH} AS userHash FROM e {keep}),
+kept AS (SELECT * FROM h QUALIFY lag(userHash) OVER (PARTITION BY id ORDER BY snapshot_date) IS DISTINCT FROM userHash)
+SELECT row_number() OVER (ORDER BY snapshot_date, id) AS sugId, id AS userId, name, postcode,
+       CAST(snapshot_date AS TIMESTAMP) AS valid_from,
+       coalesce(CAST(lead(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) AS TIMESTAMP), {_OPEN_END_SQL}) AS valid_to,
+       lead(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) IS NULL AS isActive, userHash
+FROM kept"""
+
+
+OWNER_HISTORY_SQL = _history_sql(False)
+FIRST_OWNERS_HISTORY_SQL = _history_sql(True)
+POSTCODE_MOVES_SQL = f"""WITH dim AS ({OWNER_HISTORY_SQL}),
+p AS (SELECT userId, lag(postcode) OVER (PARTITION BY userId ORDER BY valid_from) AS old_postcode,
+             postcode AS new_postcode, valid_from AS moved_at,
+             row_number() OVER (PARTITION BY userId ORDER BY valid_from) AS n FROM dim)
+SELECT userId, old_postcode, new_postcode, moved_at FROM p WHERE n > 1 AND old_postcode IS DISTINCT FROM new_postcode"""
+EXTRACT_DIFF_SQL = """WITH e AS (SELECT * FROM owner_snapshots
+           QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY sugid DESC) = 1),
+days AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev
+         FROM (SELECT DISTINCT snapshot_date FROM owner_snapshots)),
+pairs AS (SELECT * FROM days WHERE prev IS NOT NULL),
+cur AS (SELECT p.snapshot_date, e.id, e.name, e.postcode FROM pairs p JOIN e ON e.snapshot_date = p.snapshot_date),
+old AS (SELECT p.snapshot_date, e.id, e.name, e.postcode FROM pairs p JOIN e ON e.snapshot_date = p.prev),
+cls AS (SELECT coalesce(cur.snapshot_date, old.snapshot_date) AS snapshot_date,
+               CASE WHEN old.id IS NULL THEN 'new' WHEN cur.id IS NULL THEN 'absent'
+                    WHEN cur.name = old.name AND cur.postcode = old.postcode THEN 'unchanged' ELSE 'changed' END AS class
+        FROM cur FULL JOIN old ON cur.snapshot_date = old.snapshot_date AND cur.id = old.id),
+grid AS (SELECT snapshot_date, class FROM pairs, (VALUES ('new'), ('absent'), ('changed'), ('unchanged')) v(class))
+SELECT g.snapshot_date, g.class, count(c.class) AS owners
+FROM grid g LEFT JOIN cls c ON c.snapshot_date = g.snapshot_date AND c.class = g.class
+GROUP BY g.snapshot_date, g.class"""
+EXTRACT_FAULTS_SQL = r"""WITH per_id AS (SELECT snapshot_date, id, count(*) AS n FROM owner_snapshots GROUP BY ALL),
+days AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev
+         FROM (SELECT DISTINCT snapshot_date FROM owner_snapshots)),
+first_seen AS (SELECT id, min(snapshot_date) AS d FROM per_id GROUP BY id),
+missing AS (SELECT d.snapshot_date, count(*) AS n FROM days d JOIN per_id p ON p.snapshot_date = d.prev
+            WHERE NOT EXISTS (SELECT 1 FROM per_id q WHERE q.snapshot_date = d.snapshot_date AND q.id = p.id)
+            GROUP BY d.snapshot_date)
+SELECT s.snapshot_date, count(*) AS rows, count(DISTINCT s.id) AS owners,
+       (SELECT count(*) FROM per_id p WHERE p.snapshot_date = s.snapshot_date AND p.n > 1) AS repeated_ids,
+       count(*) FILTER (WHERE regexp_matches(s.name, '^\s|\s$')) AS padded_names,
+       count(*) FILTER (WHERE regexp_matches(s.postcode, '\p{Ll}')) AS lower_postcodes,
+       (SELECT count(*) FROM first_seen f WHERE f.d = s.snapshot_date) AS new_owners,
+       coalesce((SELECT n FROM missing m WHERE m.snapshot_date = s.snapshot_date), 0) AS missing_owners
+FROM owner_snapshots s GROUP BY s.snapshot_date"""
