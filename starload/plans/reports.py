@@ -235,9 +235,25 @@ def report_lag_quantiles(facts: DataFrame, clock_origin_day: dt.date, accuracy:
     )
 
 
-def distinct_keys_estimate(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per batch."""
-    return typed.groupBy("batch_id").agg(F.approx_count_distinct("id", rsd).cast("double").alias("bikes_est"))
+def distinct_keys_estimate(typed: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Distinct keys per batch: a HyperLogLog++ estimate, made exact where it is small.
+
+    The sketch alone can be off by a few keys even at low counts, so batches
+    estimated below ``exact_below`` keys are counted exactly: their
+    (batch, key) pairs are reduced map-side to at most that many rows each.
+    Large batches keep the one-pass estimate.
+    """
+    keyed = typed.filter(F.col("id").isNotNull())
+    est = keyed.groupBy("batch_id").agg(F.approx_count_distinct("id", rsd).alias("est"))
+    small = est.filter(F.col("est") < exact_below).select("batch_id")
+    exact = (
+        keyed.join(small, "batch_id", "left_semi").select("batch_id", "id").distinct()
+        .groupBy("batch_id").agg(F.count("*").alias("exact"))
+    )
+    batches = typed.select("batch_id").distinct()
+    return batches.join(est, "batch_id", "left").join(exact, "batch_id", "left").select(
+        "batch_id", F.coalesce("exact", "est", F.lit(0)).cast("double").alias("bikes_est")
+    )
 
 
 def frequent_places(facts: DataFrame, support: float = 0.01) -> DataFrame:

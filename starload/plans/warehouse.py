@@ -37,6 +37,7 @@ from starload.sources import landed
 STAGE_COLUMNS = ["raw", "filename", "copied_at", "ingested_at", "url", "batch_id", "line_no", "element"]
 LOG_SCHEMA = "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint"
 QUARANTINE_COLUMNS = ["filename", "line_no", "batch_id", "reason", "line"]
+QUARANTINE_SCHEMA = "filename string, line_no int, batch_id bigint, reason string, line string"
 # Stage sub-partition written by batch loads; a stream writes one per micro-batch.
 BATCH_SOURCE = "load"
 
@@ -105,9 +106,12 @@ class Warehouse:
         return self._logged_only(spark, "facts").select(*facts_op.FACT_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Quarantined lines; the schema is stated, so a clean load reads as an empty table."""
         if not self._exists(spark, "quarantine"):
-            return spark.createDataFrame([], "filename string, line_no int, batch_id bigint, reason string, line string")
-        return self.read(spark, "quarantine").select(*QUARANTINE_COLUMNS)
+            return spark.createDataFrame([], QUARANTINE_SCHEMA)
+        return spark.read.schema(QUARANTINE_SCHEMA + ", source string").parquet(self.path("quarantine")).select(
+            *QUARANTINE_COLUMNS
+        )
 
     def dimension(self, spark: SparkSession, at_batch: int | None = None) -> DataFrame | None:
         """The dimension snapshot of the last logged batch (at or before ``at_batch``)."""
