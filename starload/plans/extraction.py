@@ -97,7 +97,7 @@ def land_pages(responses: DataFrame, lake_root: str) -> int:
 
 def read_landed_pages(spark: SparkSession, lake_root: str) -> DataFrame:
     """Records read back from landed page files: run_id, page, url, element, id, record."""
-    files = spark.read.option("wholetext", "true").text(f"{lake_root}/records")
+    files = spark.read.text(f"{lake_root}/records", wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     split = files.select("run_id", "page", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     index = spark.read.parquet(f"{lake_root}/pages").select(*PAGE_KEY, "url")
