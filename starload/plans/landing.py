@@ -97,6 +97,12 @@ def source_json_variant(spark: SparkSession, folder: str) -> DataFrame:
     return landed.accepted_lines(classified).select("filename", "line_no", F.col("parsed").alias("raw"))
 
 
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files rejected whole: file, batch, first invalid line, its reason and the number of bad lines."""
+    classified = landed.classify_lines(landed.distinct_lines(landed_lines(spark, folder)))
+    return landed.rejected_files(classified)
+
+
 def json_strip_outer_array(spark: SparkSession, folder: str) -> DataFrame:
     """Records of accepted files: an object line is one row, an array line one row per element."""
     return _records(spark, folder).select(*RECORD_KEY, "raw")

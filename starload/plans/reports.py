@@ -78,27 +78,35 @@ def still_stolen(facts: DataFrame) -> DataFrame:
 
 
 def stage_reconciliation(stage_typed: DataFrame, facts: DataFrame, dim: DataFrame, clock) -> DataFrame:
-    """Per batch: staged, facts, null_keys, keys, inserted, closed, active_after."""
+    """Per batch: staged, facts, null_keys, keys, inserted, closed, active_after.
+
+    Versions of one id never overlap, so the ids with a version valid at a
+    batch's time are the versions opened up to then minus those closed: a
+    running sum over the per-batch table, with no join of every version to
+    every batch.
+    """
     staged = stage_typed.groupBy("batch_id").agg(
         F.count("*").alias("staged"),
         F.count_if(F.col("id").isNull()).alias("null_keys"),
         F.count_distinct("id").alias("keys"),
     )
     fact_counts = facts.groupBy("batch_id").agg(F.count("*").alias("facts"))
-    batches = staged.select("batch_id").withColumn("batch_ts", clock.ts())
     # One row per batch; bounded by the number of batches.
-    small = F.broadcast(batches)
-    inserted = dim.join(small, dim.valid_from == small.batch_ts).groupBy("batch_id").agg(F.count("*").alias("inserted"))
-    closed = dim.join(small, dim.valid_to == small.batch_ts).groupBy("batch_id").agg(F.count("*").alias("closed"))
-    alive = dim.join(small, (dim.valid_from <= small.batch_ts) & (small.batch_ts < dim.valid_to)).groupBy("batch_id").agg(
-        F.count_distinct("id").alias("active_after")
+    batches = F.broadcast(staged.select("batch_id").withColumn("batch_ts", clock.ts()))
+    opened = dim.groupBy(F.col("valid_from").alias("batch_ts")).agg(F.count("*").alias("inserted"))
+    ended = dim.groupBy(F.col("valid_to").alias("batch_ts")).agg(F.count("*").alias("closed"))
+    per_batch = batches.join(opened, "batch_ts", "left").join(ended, "batch_ts", "left").select(
+        "batch_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("inserted", "closed")]
+    )
+    # The running sum runs over the per-batch table only.
+    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    per_batch = per_batch.withColumn(
+        "active_after", F.sum(F.col("inserted") - F.col("closed")).over(running).cast("long")
     )
-    out = staged.join(fact_counts, "batch_id", "left")
-    for part in (inserted, closed, alive):
-        out = out.join(part, "batch_id", "left")
+    out = staged.join(fact_counts, "batch_id", "left").join(per_batch, "batch_id", "left")
     return out.select(
         "batch_id", "staged", F.coalesce("facts", F.lit(0)).alias("facts"), "null_keys", "keys",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("inserted", "closed", "active_after")],
+        "inserted", "closed", "active_after",
     )
 
 

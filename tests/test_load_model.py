@@ -225,3 +225,20 @@ def test_approximate_reports_within_bounds(spark, case):
     got = {r["place"]: r["reports_est"] for r in star.approx_top_places(spark, folder).collect()}
     assert {p for p, n in stolen.items() if n >= 0.01 * total} <= set(got)
     assert all(stolen[p] >= 0.005 * total and abs(got[p] - stolen[p]) <= 0.005 * total for p in got)
+
+
+def test_stage_fact_reconciliation(spark, case):
+    folder, dim, facts = case
+    recs = [M.typed(r) | {"batch_id": r["batch_id"]} for r in M.records(M.read_lines(folder))]
+    expected = []
+    for b in sorted({r["batch_id"] for r in recs}):
+        ts = M.batch_ts(b)
+        rs = [r for r in recs if r["batch_id"] == b]
+        expected.append((
+            b, len(rs), sum(1 for f in facts if f["batch_id"] == b), sum(1 for r in rs if r["id"] is None),
+            len({r["id"] for r in rs if r["id"] is not None}),
+            sum(1 for v in dim if v["valid_from"] == ts), sum(1 for v in dim if v["valid_to"] == ts),
+            len({v["id"] for v in dim if v["valid_from"] <= ts < v["valid_to"]}),
+        ))
+    got = _sorted(tuple(r) for r in star.stage_fact_reconciliation(spark, folder).collect())
+    assert got == _sorted(expected)
