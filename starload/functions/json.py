@@ -138,3 +138,8 @@ def normalized_text(text: Column | str) -> Column:
     """Case- and spacing-insensitive form: trimmed, inner white space runs collapsed, lower case."""
     collapsed = F.regexp_replace(_col(text), r"\s+", " ")
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
+
+
+def strip_outer_array(value: Column) -> Column:
+    """The elements of a top-level JSON array, or the value itself as a one-element array."""
+    return F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))

@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators import calendar
 from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.plans import bikes
@@ -126,6 +127,20 @@ class Warehouse:
 
     # ----- writers ----------------------------------------------------------------------
 
+    def initialize(self, spark: SparkSession) -> None:
+        """Create the calendar table and an empty load log; safe to run again.
+
+        The calendar (``dim_date``) is rewritten whole; an existing load log is
+        kept, so initialising a loaded warehouse changes none of its batches.
+        """
+        calendar.date_dimension(spark).write.mode("overwrite").parquet(self.path("dim_date"))
+        if not self._exists(spark, "load_log"):
+            spark.createDataFrame([], LOG_SCHEMA).write.mode("overwrite").parquet(self.path("load_log"))
+
+    def calendar_table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path("dim_date"))
+
+
     def _overwrite(self, df: DataFrame, table: str, by: tuple[str, ...] = ("batch_id",)) -> None:
         """Replace the partitions present in ``df``; other partitions stay."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
