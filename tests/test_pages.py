@@ -1,10 +1,16 @@
 """API responses: acceptance, unnesting, landing per page and the partitioned paged source."""
 
+import collections
 import datetime as dt
+import json
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+import bike_model as M
+from conftest import table_dir
 from starload.plans import extraction
 from starload.sources import pages
 
@@ -68,3 +74,77 @@ def test_paged_source_reads_each_page_once(spark, tmp_path):
     got = pages.read_paged(spark, template, [1], pages=(1, 3), partitions=2, timeout=5, retries=0).collect()
     assert sorted((r["run_id"], r["page"], r["ok"], r["body"]) for r in got) == [
         (1, 1, True, '{"bikes": [{"id": 1}]}\n'), (1, 2, True, "ünïcode\r\n"), (1, 3, False, None)]
+
+
+# ----- against a brute-force reading of the stored responses ---------------------------------
+
+def _accepted(row):
+    if row["http_status"] != 200 or row["body"] is None:
+        return None
+    try:
+        doc = json.loads(row["body"], object_pairs_hook=M._no_repeats, parse_constant=M._reject)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict) or not isinstance(doc.get("bikes"), list):
+        return None
+    return doc["bikes"]
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd", "sf0.1"])
+def responses(request):
+    folder = table_dir(request.param)
+    return folder, pq.read_table(f"{folder}/api_pages.parquet").to_pylist()
+
+
+def test_fetch_health_and_cross_duplicates(spark, responses):
+    folder, rows = responses
+    health = collections.defaultdict(lambda: [0, 0, 0, set()])
+    pages_of = collections.defaultdict(set)
+    for r in rows:
+        h = health[r["run_id"]]
+        h[0] += 1
+        bikes = _accepted(r)
+        if bikes is not None:
+            h[1] += 1
+            h[2] += len(bikes)
+            for b in bikes:
+                key = M.key_text(b.get("id")) if isinstance(b, dict) else None
+                if key is not None:
+                    h[3].add(key)
+                    pages_of[(r["run_id"], key)].add(r["page"])
+    expected = sorted((run, n, a, n - a, recs, len(ids)) for run, (n, a, recs, ids) in health.items())
+    assert sorted(tuple(r) for r in extraction.page_fetch_health(spark, folder).collect()) == expected
+    dups = sorted((run, key, len(ps), min(ps), max(ps)) for (run, key), ps in pages_of.items() if len(ps) > 1)
+    assert sorted(tuple(r) for r in extraction.page_cross_duplicates(spark, folder).collect()) == dups
+
+
+def test_pages_to_dimension_equals_runs_applied_in_order(spark, responses):
+    folder, rows = responses
+    run_ts = {}
+    for r in rows:
+        run_ts[r["run_id"]] = max(run_ts.get(r["run_id"], r["fetched_at"]), r["fetched_at"])
+    active, dim, sk = {}, [], 1
+    for run in sorted(run_ts):
+        last = {}
+        for r in sorted((r for r in rows if r["run_id"] == run), key=lambda r: r["page"]):
+            for b in _accepted(r) or []:
+                if isinstance(b, dict):
+                    t = M.typed({"raw": b})
+                    if t["id"] is not None:
+                        last[t["id"]] = t
+        ts = run_ts[run]
+        for key in sorted(last):
+            t = last[key]
+            h = M.fingerprint([key, *[t[f] for f in M.TRACKED]])
+            cur = active.get(key)
+            if cur is not None and cur["entryHash"] == h:
+                continue
+            if cur is not None:
+                cur["valid_to"], cur["isActive"] = ts, False
+            v = {"surrogateId": sk, "id": key, **{f: t[f] for f in M.TRACKED}, "valid_from": ts,
+                 "valid_to": M.OPEN_END, "isActive": True, "entryHash": h}
+            sk += 1
+            dim.append(v)
+            active[key] = v
+    expected = sorted(tuple(v.values()) for v in dim)
+    assert sorted(tuple(r) for r in extraction.pages_to_dimension(spark, folder).collect()) == expected
