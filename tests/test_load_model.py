@@ -242,3 +242,68 @@ def test_stage_fact_reconciliation(spark, case):
         ))
     got = _sorted(tuple(r) for r in star.stage_fact_reconciliation(spark, folder).collect())
     assert got == _sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def typed_records(case):
+    folder, _, _ = case
+    recs = sorted(M.records(M.read_lines(folder)), key=M.record_order)
+    return [r | M.typed(r) for r in recs]
+
+
+def test_typed_projection_labels_and_fingerprints(spark, case, typed_records):
+    folder, _, _ = case
+    def key(r):
+        return r["filename"], r["line_no"], r["element"]
+
+    want_typed = _sorted((*key(r), r["id"], *[r[f] for f in M.TRACKED], r["stolen"], r["date_stolen"],
+                          r["stolen_location"], r["location_found"]) for r in typed_records)
+    assert _sorted(tuple(r) for r in landing.json_project_typed(spark, folder).collect()) == want_typed
+    want_facts = _sorted((*key(r), "stolen" if r["stolen"] is True else "found",
+                          r["stolen_location"] if r["stolen"] is True else r["location_found"]) for r in typed_records)
+    assert _sorted(tuple(r) for r in landing.fact_classify(spark, folder).collect()) == want_facts
+    want_hash = _sorted((*key(r), M.fingerprint([r["id"], *[r[f] for f in M.TRACKED]])) for r in typed_records)
+    assert _sorted(tuple(r) for r in landing.row_fingerprint(spark, folder).collect()) == want_hash
+    want_sk = _sorted((*key(r), i) for i, r in enumerate(typed_records, start=1))
+    assert _sorted(tuple(r) for r in landing.surrogate_keys(spark, folder).collect()) == want_sk
+
+
+def test_hot_keys_and_name_variants(spark, case, typed_records):
+    folder, _, _ = case
+    per_key = collections.Counter(r["id"] for r in typed_records)
+    total = sum(per_key.values())
+    top = sorted(((-n, k) for k, n in per_key.items() if k is not None))[:10]
+    want = [(i, k, -n, -n / total) for i, (n, k) in enumerate(top, start=1)]
+    got = sorted(tuple(r) for r in landing.hot_key_skew_report(spark, folder).collect())
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(abs(g[3] - w[3]) < 1e-12 for g, w in zip(got, want))
+    names = collections.Counter(r["manufacturer_name"] for r in typed_records if r["manufacturer_name"] is not None)
+    by_norm = collections.defaultdict(list)
+    for name in names:
+        by_norm[_norm(name)].append(name)
+    want_variants = _sorted((n, v, names[v]) for n, vs in by_norm.items() if len(vs) > 1 for v in vs)
+    assert _sorted(tuple(r) for r in landing.manufacturer_name_variants(spark, folder).collect()) == want_variants
+
+
+def test_legacy_vs_new(spark, case):
+    folder, dim, _ = case
+    import pyarrow.parquet as pq
+
+    old = collections.defaultdict(list)
+    for r in pq.read_table(f"{folder}/bike_versions.parquet").to_pylist():
+        if r["id"] is not None:
+            old[r["id"]].append(r)
+    old_state = {}
+    for k, vs in old.items():
+        best = max(vs, key=lambda v: (v["isActive"], v["valid_from"], v["surrogateId"]))
+        old_state[k] = tuple(best[f] for f in M.TRACKED)
+    new_state = {v["id"]: tuple(v[f] for f in M.TRACKED) for v in dim if v["isActive"]}
+    want = []
+    for k in set(old_state) | set(new_state):
+        if k not in new_state:
+            want.append((k, "only_old"))
+        elif k not in old_state:
+            want.append((k, "only_new"))
+        else:
+            want.append((k, "same" if old_state[k] == new_state[k] else "different"))
+    assert sorted(tuple(r) for r in star.legacy_vs_new_reconciliation(spark, folder).collect()) == sorted(want)
