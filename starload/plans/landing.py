@@ -181,7 +181,7 @@ def approx_distinct_bikes_per_batch(spark: SparkSession, folder: str) -> DataFra
     return reports.distinct_keys_estimate(_typed(spark, folder))
 
 
-# ----- reference SQL (DuckDB, tables as views under their names) ---------------------------
+# ----- the same results stated in SQL, for DuckDB with the tables as views under their names ----
 
 LATE_FILES_SQL = """WITH f AS (SELECT filename, min(landed_at) AS landed_at, min(batch_id) AS batch_id
            FROM landed_lines GROUP BY filename),

@@ -71,7 +71,7 @@ def legacy_dim_repair(spark: SparkSession, folder: str) -> DataFrame:
     return audit.repair_history(versions, BIKE_SPEC)
 
 
-# ----- reference SQL (DuckDB, tables as views under their names) ---------------------------
+# ----- the same results stated in SQL, for DuckDB with the tables as views under their names ----
 
 _COLUMNS = {
     "bike_versions": ["surrogateId", "id", "description", "frame_model", "manufacturer_name", "serial",

@@ -319,7 +319,7 @@ def owner_snapshot_validation(spark, folder: str) -> DataFrame:
     return validate(_snapshots(spark, folder))
 
 
-# ----- reference SQL (DuckDB, tables as views under their names) ---------------------------
+# ----- the same results stated in SQL, for DuckDB with the tables as views under their names ----
 # Written with window functions over whole extracts, independent of the join-based operators.
 
 _OWNER_HASH = "md5(to_json([id, name, postcode])::VARCHAR)"

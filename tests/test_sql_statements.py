@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same tables."""
+"""Queries against the same results stated in SQL, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
@@ -43,7 +43,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, folder, query, sql):
+def test_query_matches_sql_statement(spark, folder, query, sql):
     path = table_dir(folder)
     df = query(spark, path)
     expected = _duck(path).sql(sql)
