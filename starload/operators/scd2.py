@@ -243,3 +243,29 @@ def backfill(
     carried = periods.filter(F.col("_batch").isNull()).select(*spec.columns)
     closed_before = base.filter(~F.col("isActive")).select(*spec.columns)
     return closed_before.unionByName(carried).unionByName(added)
+
+
+def snapshots_at(dim: DataFrame, spec: Scd2Spec, points: list[tuple[object, dt.datetime]], tag_col: str,
+                 tag_type: str) -> DataFrame:
+    """The dimension as it stood at each of ``points`` (tag, time), tagged with ``tag_col``.
+
+    A version belongs to the snapshot at time t when it began at or before
+    t; it is still open there when it ended later. Each version is repeated
+    only for the points it belongs to, by exploding the (short) list of
+    points in place, so no version meets any other row in a join.
+    """
+    listed = F.array(*[
+        F.struct(F.lit(tag).cast(tag_type).alias("tag"), timestamp_literal(ts).alias("ts")) for tag, ts in points
+    ])
+    rows = dim.withColumn("_p", F.explode(F.filter(listed, lambda p: p["ts"] >= F.col("valid_from"))))
+    at = F.col("_p.ts")
+    still_open = F.col("valid_to") > at
+    return rows.select(
+        *[
+            F.when(still_open, open_end()).otherwise(F.col(c)).alias(c) if c == "valid_to"
+            else (F.col(c) | still_open).alias(c) if c == "isActive"
+            else F.col(c)
+            for c in spec.columns
+        ],
+        F.col("_p.tag").alias(tag_col),
+    )

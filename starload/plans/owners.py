@@ -261,18 +261,6 @@ def table_full_refresh(spark, folder: str) -> DataFrame:
     return refresh_in_turn(spark, _snapshots(spark, folder), work_dir(spark, "owner-extract"))
 
 
-def dimension_snapshots(dim: DataFrame, days: DataFrame, spec: scd2.Scd2Spec = OWNER_SPEC) -> DataFrame:
-    """The dimension as it stood after each load time in ``days`` (columns batch_ts, snapshot_date)."""
-    joined = dim.join(F.broadcast(days), F.col("valid_from") <= F.col("batch_ts"))
-    still_open = F.col("valid_to") > F.col("batch_ts")
-    return joined.select(
-        *[c for c in spec.columns if c not in ("valid_to", "isActive")],
-        F.when(still_open, scd2.open_end()).otherwise(F.col("valid_to")).alias("valid_to"),
-        (F.col("isActive") | still_open).alias("isActive"),
-        "snapshot_date",
-    )
-
-
 def load_with_snapshots(spark, snapshots: DataFrame, root: str, insert_new: bool = True) -> DataFrame:
     """Version all extracts, keeping the extract table and one dimension snapshot per extract.
 
@@ -284,11 +272,11 @@ def load_with_snapshots(spark, snapshots: DataFrame, root: str, insert_new: bool
 
     refresh_in_turn(spark, snapshots, f"{root}/extract")
     dim = materialize(load_all(snapshots, insert_new=insert_new))
-    # One row per extract day.
-    days = snapshots.select("snapshot_date").distinct().withColumn("batch_ts", F.col("snapshot_date").cast("timestamp_ntz"))
-    dimension_snapshots(dim, days).write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{root}/dim")
-    last = days.agg(F.max("snapshot_date")).first()[0]
-    saved = spark.read.parquet(f"{root}/dim").filter(F.col("snapshot_date") == F.lit(last))
+    days = extract_dates(snapshots)
+    points = [(d, midnight(d)) for d in days]
+    scd2.snapshots_at(dim, OWNER_SPEC, points, "snapshot_date", "date").write.mode("overwrite").partitionBy(
+        "snapshot_date").parquet(f"{root}/dim")
+    saved = spark.read.parquet(f"{root}/dim").filter(F.col("snapshot_date") == F.lit(days[-1]))
     return saved.select(*OWNER_SPEC.columns)
 
 

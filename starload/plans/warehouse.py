@@ -259,7 +259,7 @@ class Warehouse:
 
         base = self.dimension(spark) if last is not None else None
         dim = materialize(bikes.dimension(typed, base=base))
-        self._overwrite(snapshots(dim, spark, todo, clock), "dim")
+        self._overwrite(snapshots(dim, todo, clock), "dim")
         if stop_after == "dim":
             raise LoadInterrupted("stopped after the dimension snapshots")
 
@@ -276,19 +276,7 @@ class Warehouse:
         self.mark(spark, todo, per_batch)
 
 
-def snapshots(dim: DataFrame, spark: SparkSession, batch_ids: list[int], clock) -> DataFrame:
-    """The dimension as it stood after each of ``batch_ids``, tagged with ``batch_id``.
-
-    A version belongs to the snapshot of batch b when it began at or before
-    b's time; it is still open there when it ended later.
-    """
-    # One row per batch of this run; safe to broadcast.
-    batches = F.broadcast(spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint").withColumn("_ts", clock.ts()))
-    joined = dim.join(batches, F.col("valid_from") <= F.col("_ts"))
-    still_open = F.col("valid_to") > F.col("_ts")
-    return joined.select(
-        *[c for c in scd2.BIKE_SPEC.columns if c not in ("valid_to", "isActive", "entryHash")],
-        F.when(still_open, scd2.open_end()).otherwise(F.col("valid_to")).alias("valid_to"),
-        (F.col("isActive") | still_open).alias("isActive"),
-        "entryHash", "batch_id",
-    )
+def snapshots(dim: DataFrame, batch_ids: list[int], clock) -> DataFrame:
+    """The dimension as it stood after each of ``batch_ids``, tagged with ``batch_id``."""
+    points = [(b, clock.ts_of(b)) for b in batch_ids]
+    return scd2.snapshots_at(dim, scd2.BIKE_SPEC, points, "batch_id", "bigint")
