@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.json import normalized_text
-from starload.operators.calendar import date_dimension, in_calendar
+from starload.operators.calendar import CALENDAR_START, calendar_end, date_dimension, in_calendar
 from starload.operators.scd2 import BIKE_SPEC
 
 TRACKED = list(BIKE_SPEC.tracked)
@@ -140,6 +140,24 @@ def monthly_trend(facts: DataFrame) -> DataFrame:
     )
 
 
+def date_coverage(facts: DataFrame) -> DataFrame:
+    """Facts per calendar year of their theft date, split by where the date falls against the calendar.
+
+    ``on_calendar`` counts facts dated on a calendar day, ``before_calendar`` and
+    ``after_calendar`` those dated outside it. Undated facts are counted under a NULL year.
+    One partially aggregated pass; the output has one row per year.
+    """
+    d = F.col("date")
+    start, end = F.lit(CALENDAR_START), F.lit(calendar_end())
+    return facts.groupBy(F.year(d).cast("smallint").alias("year")).agg(
+        F.count("*").alias("facts"),
+        F.count_if(in_calendar(d)).alias("on_calendar"),
+        F.count_if(d < start).alias("before_calendar"),
+        F.count_if(d > end).alias("after_calendar"),
+        F.count_if(d.isNull()).alias("undated"),
+    )
+
+
 def name_variants(typed: DataFrame, col: str = "manufacturer_name") -> DataFrame:
     """Exact names sharing a normalised form with another exact name: norm, variant, records."""
     names = typed.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("variant")).agg(F.count("*").alias("records"))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.operators.calendar import in_calendar
 from starload.plans import bikes, reports
@@ -143,6 +144,16 @@ def fact_calendar_orphans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dim_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts per theft year on, before and after the calendar's range, to choose that range.
+
+    Every staged record becomes exactly one fact, so the counts are taken from the labelled
+    records directly, without building the dimension or resolving version keys.
+    """
+    typed = bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK)
+    return reports.date_coverage(facts_op.event_rows(typed))
+
+
 def theft_location_topk(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most named places per label."""
     return reports.place_ranking(_facts(spark, folder))

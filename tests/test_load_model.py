@@ -152,6 +152,26 @@ def test_monthly_trend_and_orphans(spark, case):
     assert _sorted(tuple(r) for r in star.fact_calendar_orphans(spark, folder).collect()) == orphans
 
 
+def test_date_coverage(spark, case):
+    folder, _, facts = case
+    lo, hi = dt.date(2000, 1, 1), dt.date(2027, 5, 18)
+    years = {}
+    for f in facts:
+        d = f["date"]
+        row = years.setdefault(d.year if d is not None else None, [0, 0, 0, 0, 0])
+        row[0] += 1
+        if d is None:
+            row[4] += 1
+        elif d < lo:
+            row[2] += 1
+        elif d > hi:
+            row[3] += 1
+        else:
+            row[1] += 1
+    expected = _sorted((y, *row) for y, row in years.items())
+    assert _sorted(tuple(r) for r in star.dim_date_coverage(spark, folder).collect()) == expected
+
+
 def test_distinct_reports(spark, case):
     folder, _, facts = case
     groups = {}
