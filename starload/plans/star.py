@@ -47,6 +47,17 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder)[2]
 
 
+def _keyed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts without ``bike_sk``, for reports that never read the bike version.
+
+    Each staged record is one fact and keeps its dense ``surrogateId``; skipping the
+    dimension build and the version join saves two shuffles over the records.
+    """
+    typed = materialize(bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK))
+    keyed = facts_op.event_facts(typed, bikes.RECORD_ORDER)
+    return keyed.select(*[c for c in facts_op.FACT_COLUMNS if c != "bike_sk"])
+
+
 def _loaded(spark: SparkSession, folder: str, name: str) -> Warehouse:
     wh = Warehouse(work_dir(spark, name), FEED_CLOCK)
     wh.load(landed_lines(spark, folder))
@@ -138,7 +149,7 @@ def legacy_vs_new_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_calendar_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Facts dated outside the calendar dimension."""
-    f = _facts(spark, folder)
+    f = _keyed_events(spark, folder)
     return f.filter(F.col("date").isNotNull() & ~in_calendar(F.col("date"))).select(
         "surrogateId", "bikeid", "date", "batch_id"
     )
@@ -156,17 +167,17 @@ def dim_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def theft_location_topk(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most named places per label."""
-    return reports.place_ranking(_facts(spark, folder))
+    return reports.place_ranking(_keyed_events(spark, folder))
 
 
 def recovery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bikes reported stolen and later found."""
-    return reports.recoveries(_facts(spark, folder))
+    return reports.recoveries(_keyed_events(spark, folder))
 
 
 def bikes_still_stolen(spark: SparkSession, folder: str) -> DataFrame:
     """Bikes whose latest report is a theft."""
-    return reports.still_stolen(_facts(spark, folder))
+    return reports.still_stolen(_keyed_events(spark, folder))
 
 
 def stage_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,12 +188,12 @@ def stage_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_theft_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Stolen and found reports per calendar month, zero-filled."""
-    return reports.monthly_trend(_facts(spark, folder))
+    return reports.monthly_trend(_keyed_events(spark, folder))
 
 
 def theft_reports_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Theft facts collapsed into distinct reports with their counts."""
-    return reports.distinct_reports(_facts(spark, folder))
+    return reports.distinct_reports(_keyed_events(spark, folder))
 
 
 def thefts_by_manufacturer_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,9 +204,9 @@ def thefts_by_manufacturer_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of days from theft to report, per batch."""
-    return reports.report_lag_quantiles(_facts(spark, folder), FEED_FIRST_DAY)
+    return reports.report_lag_quantiles(_keyed_events(spark, folder), FEED_FIRST_DAY)
 
 
 def approx_top_places(spark: SparkSession, folder: str) -> DataFrame:
     """Places with at least one percent of all theft reports."""
-    return reports.frequent_places(_facts(spark, folder))
+    return reports.frequent_places(_keyed_events(spark, folder))
