@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,24 +114,43 @@ def fit(labelled: DataFrame, label_col: str, columns: list[str], shrinkage: floa
     return QuadraticDiscriminant(means, factors, float(np.log(found[1]["n"] / found[0]["n"])))
 
 
+def fit_quality(measured: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
+    """Learn from the rows with statistics whose ``doc_id`` has a label and is not held out."""
+    taught = measured.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "quality"), "doc_id")
+    return fit(taught, "quality", STATISTICS)
+
+
+def quality_score(model: QuadraticDiscriminant) -> Column:
+    """The probability that a row with statistics is of good quality."""
+
+    @F.pandas_udf(T.DoubleType())
+    def probability(*columns: pd.Series) -> pd.Series:
+        return pd.Series(model.probability(np.column_stack(columns)))
+
+    return probability(*STATISTICS)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document: ``doc_id, held_out, score, predicted``, from one pass over the texts.
 
     ``labels`` (doc_id, quality) teaches the two classes, 0 and 1; held-out documents and null labels teach
     nothing. ``predicted`` is 1 from a score of GOOD on. Null and empty texts get the score of a text
-    without words; repeated rows are scored each.
+    without words; repeated rows are scored each. Without two labelled documents of each class it raises ValueError.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    measured = materialize(add_statistics(rows).drop("text")).withColumn("held_out", held_out(F.col("doc_id")))
-    taught = measured.filter("not held_out").join(labels.select("doc_id", "quality"), "doc_id")
-    model = fit(taught, "quality", STATISTICS)
+    measured = materialize(add_statistics(rows).drop("text"))
+    scored = measured.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        quality_score(fit_quality(measured, labels)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
-    @F.pandas_udf("double")
-    def probability(*columns: pd.Series) -> pd.Series:
-        return pd.Series(model.probability(np.column_stack(columns)))
 
-    scored = measured.select("doc_id", "held_out", probability(*STATISTICS).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose score is GOOD or better, with their columns; texts are read twice but never shuffled."""
+    model = fit_quality(materialize(add_statistics(docs.select("doc_id", "text")).drop("text")), labels)
+    return add_statistics(docs).filter(quality_score(model) >= GOOD).select(*docs.columns)
 
 
 def document_quality(spark, folder: str) -> DataFrame:
