@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,59 +49,91 @@ def read_vocabulary(spec: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return tokens, {t["content"]: t["id"] for t in parsed["added_tokens"]}
 
 
-def boundary_pattern(tokens: dict[bytes, int]) -> re.Pattern:
-    """Matches the empty string at each forced boundary between an ASCII character and white space."""
+def fragment_pattern(tokens: dict[bytes, int]) -> re.Pattern:
+    """Matches a text's fragments: each starts at a forced boundary before white space, or at the text's start."""
     joined = {pair for token in tokens for pair in zip(token, token[1:], strict=False)}
-    places = []
-    for space in b" \t\n\r":
-        before = "".join(re.escape(chr(b)) for b in range(0x21, 0x7F) if (b, space) not in joined)
-        if before:
-            places.append(f"(?<=[{before}])(?={re.escape(chr(space))})")
-    return re.compile("|".join(places) or r"(?!)")
+    spaces = " \n\t\r"
+    ends = "".join(chr(b) for b in range(0x21, 0x7F) if not any((b, ord(s)) in joined for s in spaces))
+    unsure = f"(?<=[^{re.escape(ends)}])" if ends else ""
+    return re.compile(f"[{spaces}]*[^{spaces}]+(?:{unsure}[{spaces}]+[^{spaces}]+)*|[{spaces}]+")
+
+
+@lru_cache(maxsize=2)  # a Python worker serves many tasks
+def encoder(spec: str) -> Callable[[pa.Array], pa.Array]:
+    """The function from texts to their token ids."""
+    import tiktoken
+
+    tokens, special = read_vocabulary(spec)
+    encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=tokens, special_tokens=special)
+    cut = fragment_pattern(tokens).findall
+    known: dict[str, bytes] = {}
+
+    def encode(texts: pa.Array) -> pa.Array:
+        packed, ends = [], [0]
+        for text in texts:
+            fragments = cut(text.as_py() or "")
+            if len(known) > CACHED_FRAGMENTS:
+                known.clear()
+            for fragment in fragments:
+                if fragment not in known:
+                    known[fragment] = np.array(encoding.encode(fragment, allowed_special="all"), np.int32).tobytes()
+            packed.append(b"".join(map(known.__getitem__, fragments)))
+            ends.append(ends[-1] + len(packed[-1]) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def decoder(spec: str) -> Callable[[pa.Array], pa.Array]:
+    """The function from token ids to texts."""
+    tokens, special = read_vocabulary(spec)
+    by_id = {i: token for token, i in tokens.items()} | {i: s.encode() for s, i in special.items()}
+    table = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+
+    def decode(arrays: pa.Array) -> pa.Array:
+        texts = []
+        for ids in arrays:
+            ids = ids.values.fill_null(-1).to_numpy() if ids.is_valid else np.empty(0, np.int32)
+            known = ids[(ids >= 0) & (ids < len(table))]
+            texts.append(b"".join(map(table.__getitem__, known.tolist())).decode("utf-8", "replace"))
+        return pa.array(texts, pa.string())
+
+    return decode
+
+
+def read_file(df: DataFrame, tokenizer: str | None):
+    """The tokenizer file's text, read where the job is defined and shared with its tasks."""
+    with open(tokenizer or default_tokenizer(), encoding="utf-8") as f:
+        return df.sparkSession.sparkContext.broadcast(f.read())
 
 
 def encode_texts(
-    df: DataFrame, tokenizer: str | None = None, text_col: str = "text", ids_col: str = "token_ids"
+    df: DataFrame,
+    tokenizer: str | None = None,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Add the token ids of ``text_col`` as an array of ints; a null text counts as empty.
 
-    ``tokenizer`` is the path of a byte-level BPE file, read once where the job is defined. Special
-    tokens written out in a text get their own id, and none are added. An existing ``ids_col`` is
-    replaced; all other columns and all rows stay.
+    ``tokenizer`` is the path of a byte-level BPE file. Special tokens written out in a text get their own
+    id, and none are added. With ``decoded_col`` the ids are also decoded again in the same pass, to check the
+    round trip. Existing columns of these names are replaced; all other columns and all rows stay.
     """
-    with open(tokenizer or default_tokenizer(), encoding="utf-8") as f:
-        spec = df.sparkSession.sparkContext.broadcast(f.read())
+    spec = read_file(df, tokenizer)
+    added = T.StructType().add(ids_col, T.ArrayType(T.IntegerType()))
+    if decoded_col:
+        added.add(decoded_col, T.StringType())
 
     def make():
-        import tiktoken
-
-        tokens, special = read_vocabulary(spec.value)
-        encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=tokens, special_tokens=special)
-        cut = boundary_pattern(tokens).split
-        known: dict[str, bytes] = {}
-
-        def encode(texts: pa.Array) -> list[pa.Array]:
-            ids, ends = [], [0]
-            for text in texts:
-                fragments = cut(text.as_py() or "")
-                try:
-                    packed = b"".join(map(known.__getitem__, fragments))
-                except KeyError:
-                    if len(known) > CACHED_FRAGMENTS:
-                        known.clear()
-                    for fragment in fragments:
-                        if fragment not in known:
-                            got = encoding.encode(fragment, allowed_special="all")
-                            known[fragment] = np.array(got, np.int32).tobytes()
-                    packed = b"".join(map(known.__getitem__, fragments))
-                ids.append(packed)
-                ends.append(ends[-1] + len(packed) // 4)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)]
-
-        return encode
-
-    return add_columns(df, [text_col], T.StructType().add(ids_col, T.ArrayType(T.IntegerType())), make)
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            ids = encoder(spec.value)(texts)
+            return [ids, decoder(spec.value)(ids)] if decoded_col else [ids]
+
+        return compute
+
+    return add_columns(df, [text_col], added, make)
 
 
 def decode_ids(
@@ -107,34 +141,18 @@ def decode_ids(
 ) -> DataFrame:
     """Add the text that an array of token ids stands for, special tokens included.
 
-    Null arrays give an empty text, null or unknown ids inside one are left out, and bytes that are no UTF-8 become U+FFFD.
+    Null arrays give an empty text, null and unknown ids are left out, and bytes that are no UTF-8 become U+FFFD.
     """
-    with open(tokenizer or default_tokenizer(), encoding="utf-8") as f:
-        spec = df.sparkSession.sparkContext.broadcast(f.read())
-
-    def make():
-        tokens, special = read_vocabulary(spec.value)
-        by_id = {i: token for token, i in tokens.items()} | {i: s.encode() for s, i in special.items()}
-        table = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-
-        def decode(arrays: pa.Array) -> list[pa.Array]:
-            texts = []
-            for ids in arrays:
-                ids = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.empty(0, np.int32)
-                ids = ids[(ids >= 0) & (ids < len(table))].astype(np.int32)
-                texts.append(b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace"))
-            return [pa.array(texts, pa.string())]
-
-        return decode
-
-    return add_columns(df, [ids_col], T.StructType().add(text_col, T.StringType()), make)
+    spec = read_file(df, tokenizer)
+    return add_columns(
+        df, [ids_col], T.StructType().add(text_col, T.StringType()), lambda: lambda ids: [decoder(spec.value)(ids)]
+    )
 
 
 def token_digests(spark, folder: str) -> DataFrame:
     """Every document encoded and decoded again: its token count, and digests of its ids and decoded text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs).drop("text"))
-    return decoded.select(
+    return encode_texts(docs, decoded_col="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
