@@ -33,9 +33,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sealed(text: Column) -> tuple[Column, Column]:
+    """The text as the first of two elements of an array, and the second: a checksum of the text.
+
+    Spark's JSON parsers stop at the end of the first value and ignore what follows. Inside the array, text
+    after that value either breaks the syntax or keeps the checksum from being the second element.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), seal
+
+
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a variant; NULL for malformed text or repeated keys."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text to a variant; NULL for repeated keys and unless the whole text is one JSON value."""
+    array, seal = _sealed(_col(text))
+    parsed = F.try_parse_json(array)
+    whole = F.try_variant_get(parsed, "$[1]", "string") == seal
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether the whole text is one JSON value, repeated keys allowed."""
+    array, seal = _sealed(_col(text))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.coalesce(F.get(F.from_json(array, "array<string>", strict), F.lit(1)) == seal, F.lit(False))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -57,8 +77,7 @@ def line_kind(text: Column | str, parsed: Column) -> Column:
 
     ``parsed`` must be :func:`parse` of ``text``. A valid line is an object or
     an array whose elements are all objects; anything else is one of
-    :data:`BAD_LINE_REASONS`. Malformed text is told apart from a repeated key
-    by Spark's lenient path reader, which does not check key uniqueness.
+    :data:`BAD_LINE_REASONS`.
     """
     text = _col(text)
     first = F.regexp_extract(text, r"^\s*(\S)", 1)
@@ -66,7 +85,7 @@ def line_kind(text: Column | str, parsed: Column) -> Column:
     all_objects = F.forall(elements, lambda e: _is_object(e))
     return (
         F.when(is_blank(text), F.lit(BLANK))
-        .when(parsed.isNull() & F.get_json_object(text, "$").isNull(), F.lit(UNPARSABLE))
+        .when(parsed.isNull() & ~is_json(text), F.lit(UNPARSABLE))
         .when(parsed.isNull(), F.lit(REPEATED_KEY))
         .when(first == "{", F.lit(OBJECT))
         .when((first == "[") & all_objects, F.lit(ARRAY))

@@ -44,7 +44,9 @@ def event_rows(typed: DataFrame) -> DataFrame:
 
 def event_facts(typed: DataFrame, order: list[str], start: int = 0) -> DataFrame:
     """Facts with a dense ``surrogateId`` after ``start`` in ``order``."""
-    return with_dense_key(event_rows(typed), "surrogateId", [F.col(c) for c in order], start=start)
+    carried = dict.fromkeys([*order, "batch_id", "id", "batch_ts", "bikeid", "date", "fact", "location"])
+    rows = event_rows(typed).select(*carried)  # raw documents would be shuffled and written along
+    return with_dense_key(rows, "surrogateId", [F.col(c) for c in order], start=start)
 
 
 def version_at(pairs: DataFrame, dim: DataFrame, key: str, ts: str, dim_key: str = "id",
@@ -67,5 +69,11 @@ def version_at(pairs: DataFrame, dim: DataFrame, key: str, ts: str, dim_key: str
 
 
 def resolve_keys(facts: DataFrame, dim: DataFrame, key: str = "id", ts: str = "batch_ts") -> DataFrame:
-    """Add ``bike_sk``: the version of ``key`` valid at ``ts``; NULL for a NULL key."""
-    return facts.join(version_at(facts, dim, key, ts), [key, ts], "left")
+    """Add ``bike_sk``: the version of ``key`` valid at ``ts``; NULL for a NULL key.
+
+    Facts without a key match nothing. They join under made-up keys, so that they do not all meet in one task.
+    """
+    versions = version_at(facts, dim, key, ts).withColumnsRenamed({key: "_key", ts: "_ts"})
+    spread = F.coalesce(F.col(key), F.concat(F.lit("none "), F.col("surrogateId")))
+    joined = facts.withColumn("_join", spread).join(versions, (F.col("_join") == F.col("_key")) & (F.col(ts) == F.col("_ts")), "left")
+    return joined.drop("_join", "_key", "_ts")

@@ -45,7 +45,8 @@ FEED_CLOCK = BatchClock(FEED_ORIGIN)
 
 def typed_records(lines: DataFrame, clock: BatchClock) -> DataFrame:
     """Accepted, de-duplicated records with typed fields and their batch time."""
-    return landed.typed_fields(landed.records(lines)).withColumn("batch_ts", clock.ts())
+    typed = landed.typed_fields(landed.records(lines)).withColumn("batch_ts", clock.ts())
+    return typed.drop("raw", "url")
 
 
 def dimension(typed: DataFrame, base: DataFrame | None = None, spec: scd2.Scd2Spec = scd2.BIKE_SPEC) -> DataFrame:

@@ -177,8 +177,8 @@ def hot_key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_bikes_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct keys of each batch."""
-    return reports.distinct_keys_estimate(_typed(spark, folder))
+    """The number of different keys in each batch."""
+    return reports.distinct_keys(_typed(spark, folder))
 
 
 # ----- the same results stated in SQL, for DuckDB with the tables as views under their names ----

@@ -54,7 +54,11 @@ def recoveries(facts: DataFrame) -> DataFrame:
     founds = keyed.filter(F.col("fact") == "found").select(
         "bikeid", F.col("surrogateId").alias("f_sk"), F.col("batch_id").alias("f_batch"), F.col("location").alias("f_loc")
     )
-    after = founds.join(first_stolen, "bikeid").filter(F.col("f_sk") > F.col("s.surrogateId"))
+    # A bike reported very often is split over several tasks; each gets a copy of its first theft.
+    parts = 16
+    founds = founds.withColumn("_part", F.pmod("f_sk", F.lit(parts)))
+    first_stolen = first_stolen.withColumn("_part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
+    after = founds.join(first_stolen, ["bikeid", "_part"]).filter(F.col("f_sk") > F.col("s.surrogateId"))
     first_found = after.groupBy("bikeid").agg(
         F.min_by(F.struct("f_sk", "f_batch", "f_loc"), F.col("f_sk")).alias("f"), F.first("s").alias("s")
     )
@@ -201,11 +205,13 @@ def by_manufacturer_week(facts: DataFrame, dim: DataFrame, spark) -> DataFrame:
     versions = dim.select(F.col("surrogateId").alias("bike_sk"), "manufacturer_name")
     joined = (
         facts.filter(F.col("bike_sk").isNotNull() & F.col("date").isNotNull())
+        # Counted before the join, so a bike reported very often brings one row per day and label.
+        .groupBy("bike_sk", "date", "fact").agg(F.count("*").alias("n"))
         .join(versions, "bike_sk")
         # The calendar has a fixed 10,000 rows.
         .join(F.broadcast(cal), F.col("date") == F.col("MY_DATE"))
     )
-    return joined.groupBy("manufacturer_name", "YEAR", "WEEK_OF_YEAR", "fact").agg(F.count("*").alias("reports"))
+    return joined.groupBy("manufacturer_name", "YEAR", "WEEK_OF_YEAR", "fact").agg(F.sum("n").alias("reports"))
 
 
 def version_churn(dim: DataFrame, top: int = 20) -> DataFrame:
@@ -261,25 +267,14 @@ def report_lag_quantiles(facts: DataFrame, clock_origin_day: dt.date, accuracy:
     )
 
 
-def distinct_keys_estimate(typed: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct keys per batch: a HyperLogLog++ estimate, made exact where it is small.
+def distinct_keys(typed: DataFrame) -> DataFrame:
+    """Distinct keys per batch.
 
-    The sketch alone can be off by a few keys even at low counts, so batches
-    estimated below ``exact_below`` keys are counted exactly: their
-    (batch, key) pairs are reduced map-side to at most that many rows each.
-    Large batches keep the one-pass estimate.
+    Exact for every batch: a sketch can miss a key even at low counts, and each task reduces its
+    records to distinct (batch, key) pairs before anything is shuffled.
     """
-    keyed = typed.filter(F.col("id").isNotNull())
-    est = keyed.groupBy("batch_id").agg(F.approx_count_distinct("id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("batch_id")
-    exact = (
-        keyed.join(small, "batch_id", "left_semi").select("batch_id", "id").distinct()
-        .groupBy("batch_id").agg(F.count("*").alias("exact"))
-    )
-    batches = typed.select("batch_id").distinct()
-    return batches.join(est, "batch_id", "left").join(exact, "batch_id", "left").select(
-        "batch_id", F.coalesce("exact", "est", F.lit(0)).cast("double").alias("bikes_est")
-    )
+    pairs = typed.select("batch_id", "id").distinct()
+    return pairs.groupBy("batch_id").agg(F.count("id").cast("double").alias("bikes_est"))
 
 
 def frequent_places(facts: DataFrame, support: float = 0.01) -> DataFrame:

@@ -58,6 +58,11 @@ def _keyed_events(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.select(*[c for c in facts_op.FACT_COLUMNS if c != "bike_sk"])
 
 
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts without any surrogate key, for reports that only count them."""
+    return facts_op.event_rows(bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK))
+
+
 def _loaded(spark: SparkSession, folder: str, name: str) -> Warehouse:
     wh = Warehouse(work_dir(spark, name), FEED_CLOCK)
     wh.load(landed_lines(spark, folder))
@@ -161,13 +166,12 @@ def dim_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     Every staged record becomes exactly one fact, so the counts are taken from the labelled
     records directly, without building the dimension or resolving version keys.
     """
-    typed = bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK)
-    return reports.date_coverage(facts_op.event_rows(typed))
+    return reports.date_coverage(_events(spark, folder))
 
 
 def theft_location_topk(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most named places per label."""
-    return reports.place_ranking(_keyed_events(spark, folder))
+    return reports.place_ranking(_events(spark, folder))
 
 
 def recovery_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +192,7 @@ def stage_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_theft_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Stolen and found reports per calendar month, zero-filled."""
-    return reports.monthly_trend(_keyed_events(spark, folder))
+    return reports.monthly_trend(_events(spark, folder))
 
 
 def theft_reports_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,9 +208,9 @@ def thefts_by_manufacturer_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of days from theft to report, per batch."""
-    return reports.report_lag_quantiles(_keyed_events(spark, folder), FEED_FIRST_DAY)
+    return reports.report_lag_quantiles(_events(spark, folder), FEED_FIRST_DAY)
 
 
 def approx_top_places(spark: SparkSession, folder: str) -> DataFrame:
     """Places with at least one percent of all theft reports."""
-    return reports.frequent_places(_keyed_events(spark, folder))
+    return reports.frequent_places(_events(spark, folder))

@@ -81,7 +81,10 @@ def explode_records(valid_lines: DataFrame, keep: list[str] | None = None) -> Da
 
 def records(lines: DataFrame) -> DataFrame:
     """Records of accepted files, copies removed: batch_id, filename, line_no, landed_at, url, element, raw."""
-    return explode_records(accepted_lines(classify_lines(distinct_lines(lines))))
+    # Copies of a line are equal, so bad files show before copies are dropped: only their names are shuffled for it.
+    bad = classify_lines(lines).filter(_is_bad()).select("filename").distinct()
+    good = classify_lines(distinct_lines(lines.join(bad, "filename", "left_anti")))
+    return explode_records(good.filter(F.col("kind").isin(J.OBJECT, J.ARRAY)))
 
 
 def typed_fields(records_df: DataFrame, record: str = "raw") -> DataFrame:

@@ -32,7 +32,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(F.col("parsed").isNull() & F.get_json_object("body", "$").isNull(), F.lit("unparsable"))
+        .when(F.col("parsed").isNull() & ~J.is_json("body"), F.lit("unparsable"))
         .when(F.col("parsed").isNull(), F.lit("repeated_key"))
         .when(first != "{", F.lit("not_object"))
         .when(bikes.isNull(), F.lit("no_bikes_array"))

@@ -6,13 +6,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -26,8 +19,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def rows(df, order=None):
-    """Rows as sorted tuples (timestamps kept as datetimes)."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)

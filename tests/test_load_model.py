@@ -8,7 +8,7 @@ import re
 import pytest
 
 import bike_model as M
-from conftest import table_dir
+from table_helpers import table_dir
 from starload.plans import landing, star
 
 FOLDERS = ["sf0.001", "odd"]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bike_model as M
-from conftest import table_dir
+from table_helpers import table_dir
 from starload.plans import extraction
 from starload.sources import pages
 

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import table_dir
+from table_helpers import table_dir
 from starload.plans import landing, legacy, owners
 
 CASES = [

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from table_helpers import table_dir
 from starload.plans.bikes import FEED_CLOCK
 from starload.plans.warehouse import BatchOrderError, LoadInterrupted, Warehouse
 from starload.sources.tables import read_table
