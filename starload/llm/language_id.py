@@ -53,7 +53,7 @@ class LanguageModel:
 def log_frequencies(rows: list, key: str, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     """Each row's key with its place, and add-one-half smoothed log frequencies by language."""
     counts = np.array([[r[f"n{i}"] for i in range(len(languages))] for r in rows], float)
-    counts = counts.reshape(-1, len(languages)) + 0.5
+    counts = counts.reshape(len(rows), len(languages)) + 0.5
     return {r[key]: i for i, r in enumerate(rows)}, np.log(counts / counts.sum(axis=0))
 
 
