@@ -196,6 +196,7 @@ def backfill(
     batch_col: str,
     ts_col: str,
     base: DataFrame | None = None,
+    keys_after: int = 0,
 ) -> DataFrame:
     """History of many batches at once, equal to applying them one by one in ``batch_col`` order.
 
@@ -204,7 +205,8 @@ def backfill(
     before the first batch. Per key, the latest row of each batch is kept
     when its hash differs from the previous kept one (``lag``); each kept row
     ends where the next begins (``lead``). A key has at most one row per
-    batch in the window, so no group grows with the data volume.
+    batch in the window, so no group grows with the data volume. New surrogate
+    keys are greater than ``keys_after`` and than those of ``base``.
     """
     latest = latest_per_key(batches, spec, group=[batch_col, ts_col])
     key = spec.dim_key
@@ -213,9 +215,9 @@ def backfill(
         F.col(batch_col).cast("long").alias("_batch"), F.col(ts_col).alias("valid_from"),
         F.lit(None).cast("long").alias(spec.surrogate),
     )
-    start = 0
+    start = keys_after
     if base is not None:
-        start = _max_key(base, spec)
+        start = max(start, _max_key(base, spec))
         base_active = active(base, spec).select(
             key, *spec.tracked, spec.hash_col, F.lit(None).cast("long").alias("_batch"), "valid_from", spec.surrogate
         )

@@ -43,15 +43,44 @@ class BatchClock:
 FEED_CLOCK = BatchClock(FEED_ORIGIN)
 
 
+@dataclass(frozen=True)
+class DailyRuns:
+    """Start times of a job that runs at the same times every day. Runs are numbered from 1, like batches."""
+
+    first_day: dt.date
+    times: tuple[dt.time, ...]
+
+    def _seconds(self) -> list[int]:
+        return [t.hour * 3600 + t.minute * 60 + t.second for t in sorted(self.times)]
+
+    def ts(self, run: Column | str = "batch_id") -> Column:
+        n = (F.col(run) if isinstance(run, str) else run) - 1
+        of_day = F.element_at(F.lit(self._seconds()), (n % len(self.times) + 1).cast("int"))
+        day = F.floor(n / len(self.times)).cast("int")
+        midnight = timestamp_literal(dt.datetime.combine(self.first_day, dt.time()))
+        return midnight + F.make_dt_interval(day, F.lit(0), F.lit(0), of_day.cast("decimal(18,6)"))
+
+    def ts_of(self, run: int) -> dt.datetime:
+        day, of_day = divmod(run - 1, len(self.times))
+        return dt.datetime.combine(self.first_day, dt.time()) + dt.timedelta(days=day, seconds=self._seconds()[of_day])
+
+    def next_after(self, moment: Column) -> Column:
+        """The number of the first run that starts after ``moment``."""
+        day = F.datediff(moment, F.lit(self.first_day))
+        of_day = F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
+        started = F.size(F.filter(F.lit(self._seconds()), lambda t: t <= of_day))
+        return F.greatest(day.cast("long") * len(self.times) + started + 1, F.lit(1))
+
+
 def typed_records(lines: DataFrame, clock: BatchClock) -> DataFrame:
     """Accepted, de-duplicated records with typed fields and their batch time."""
     typed = landed.typed_fields(landed.records(lines)).withColumn("batch_ts", clock.ts())
     return typed.drop("raw", "url")
 
 
-def dimension(typed: DataFrame, base: DataFrame | None = None, spec: scd2.Scd2Spec = scd2.BIKE_SPEC) -> DataFrame:
+def dimension(typed: DataFrame, base: DataFrame | None = None, keys_after: int = 0) -> DataFrame:
     """Type-2 bike dimension over all batches of ``typed`` (optionally on top of ``base``)."""
-    return scd2.backfill(typed, spec, batch_col="batch_id", ts_col="batch_ts", base=base)
+    return scd2.backfill(typed, scd2.BIKE_SPEC, "batch_id", "batch_ts", base=base, keys_after=keys_after)
 
 
 def facts(typed: DataFrame, dim: DataFrame, start: int = 0) -> DataFrame:

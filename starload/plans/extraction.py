@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import json as J
+from starload.operators import facts as facts_op
 from starload.operators import scd2
-from starload.session import use_utc, work_dir
-from starload.sources import landed, pages
+from starload.operators.keys import with_dense_key
+from starload.session import materialize, use_utc, work_dir
+from starload.sources import lake, landed, pages
 from starload.sources.tables import read_table
 
 PAGE_KEY = ["run_id", "page"]
-# A run's records: the last one per bike wins, in page and array order.
-PAGE_SPEC = scd2.Scd2Spec(tracked=scd2.BIKE_SPEC.tracked, order_by=("page", "element"))
+# Of the records loaded together, the last one per bike wins, in run, page and array order.
+PAGE_SPEC = scd2.Scd2Spec(tracked=scd2.BIKE_SPEC.tracked, order_by=("run_id", "page", "element", "page_id"))
+FACT_ORDER = ["loaded_at", "run_id", "page", "element", "page_id"]
 
 
 def api_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,13 +88,11 @@ def land_pages(responses: DataFrame, lake_root: str) -> int:
     status.select("page_id", *PAGE_KEY, "url", "http_status", "fetched_at", "reason").write.mode("overwrite").parquet(
         f"{lake_root}/pages"
     )
-    recs = pages.page_records(responses, keep=PAGE_KEY)
-    lines = (
-        recs.repartition(*PAGE_KEY).sortWithinPartitions(*PAGE_KEY, "element")
-        .select(*PAGE_KEY, F.to_json("record").alias("value"))
-    )
+    key = [*PAGE_KEY, "page_id"]  # a page that was requested again has a response of its own
+    recs = pages.page_records(responses, keep=key)
+    lines = recs.repartition(*key).sortWithinPartitions(*key, "element").select(*key, F.to_json("record").alias("value"))
     written = Observation("landed_records")
-    lines.observe(written, F.count("*").alias("n")).write.mode("overwrite").partitionBy(*PAGE_KEY).text(f"{lake_root}/records")
+    lines.observe(written, F.count("*").alias("n")).write.mode("overwrite").partitionBy(*key).text(f"{lake_root}/records")
     return int(written.get["n"])
 
 
@@ -99,9 +100,9 @@ def read_landed_pages(spark: SparkSession, lake_root: str) -> DataFrame:
     """Records read back from landed page files: run_id, page, url, element, id, record."""
     files = spark.read.text(f"{lake_root}/records", wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
-    split = files.select("run_id", "page", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    index = spark.read.parquet(f"{lake_root}/pages").select(*PAGE_KEY, "url")
-    recs = split.join(index, PAGE_KEY).select(
+    split = files.select("page_id", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+    index = spark.read.parquet(f"{lake_root}/pages").select("page_id", *PAGE_KEY, "url")
+    recs = split.join(index, "page_id").select(
         F.col("run_id").cast("long").alias("run_id"), F.col("page").cast("int").alias("page"), "url",
         (F.col("pos") + 1).cast("int").alias("element"), F.parse_json("line").alias("record"),
     )
@@ -117,36 +118,70 @@ def page_extract_land(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed_pages(spark, root)
 
 
-def run_records(responses: DataFrame) -> DataFrame:
-    """Object records of accepted responses, typed, with the run's load time (its last fetch)."""
-    run_ts = responses.groupBy("run_id").agg(F.max("fetched_at").alias("batch_ts"))
-    recs = pages.page_records(responses, keep=["run_id", "page"]).filter(pages.is_object(F.col("record")))
-    typed = landed.typed_fields(recs, record="record")
-    return typed.join(run_ts, "run_id")
+def run_times(responses: DataFrame) -> DataFrame:
+    """Each run's load time: its last fetch."""
+    return responses.groupBy("run_id").agg(F.max("fetched_at").alias("batch_ts"))
+
+
+def typed_run_records(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """The records that are objects, typed, with their run's load time."""
+    objects = records.filter(pages.is_object(F.col("record")))
+    return landed.typed_fields(objects, record="record").drop("record").join(run_times(responses), "run_id")
+
+
+def run_dimension(typed: DataFrame) -> DataFrame:
+    """The bike dimension of typed run records. Runs apply in the order of their load times, equal times together."""
+    batches = typed.withColumn("batch", F.unix_micros(F.col("batch_ts").cast("timestamp")))
+    return scd2.backfill(batches, PAGE_SPEC, batch_col="batch", ts_col="batch_ts").select(*PAGE_SPEC.columns)
 
 
 def pages_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The bike dimension loaded from extraction runs, each run one batch, in run order."""
-    typed = run_records(api_pages(spark, folder))
-    return scd2.backfill(typed, PAGE_SPEC, batch_col="run_id", ts_col="batch_ts").select(*PAGE_SPEC.columns)
+    """The bike dimension loaded from extraction runs."""
+    responses = api_pages(spark, folder)
+    return run_dimension(typed_run_records(pages.page_records(responses, keep=["page_id", *PAGE_KEY]), responses))
+
+
+def page_file_facts(spark: SparkSession, files: str, responses: DataFrame) -> DataFrame:
+    """Theft facts of landed page files, each holding one JSON array, however many lines it takes.
+
+    A file is named by its ``page_id``; ``responses`` gives its run, page and URL. Every record is one fact, tied to
+    the bike version that is active once its run has been loaded.
+    """
+    records = lake.read_json_records(spark, files, multiline=True).select(
+        F.col("filename").cast("long").alias("page_id"), "element", F.col("raw").alias("record")
+    )
+    records = records.join(responses.select("page_id", *PAGE_KEY, "url"), "page_id")
+    typed = materialize(typed_run_records(records, responses))
+    events = facts_op.event_rows(typed.withColumn("loaded_at", F.col("batch_ts")))
+    keyed = with_dense_key(events.drop(*landed.TEXT_FIELDS), "surrogateId", [F.col(c) for c in FACT_ORDER])
+    facts = facts_op.resolve_keys(keyed, materialize(run_dimension(typed)), ts="loaded_at")
+    return facts.select(
+        "surrogateId", "page_id", "run_id", "page", "url", "element", "loaded_at", "bikeid", "date", "fact", "location", "bike_sk"
+    )
 
 
 def extract_and_land(spark: SparkSession, url_template: str, runs: list[int], lake_root: str,
-                     pages_per_run: tuple[int, int] = (1, 8), partitions: int = 8) -> DataFrame:
+                     pages_at_once: int = 8, partitions: int = 8) -> DataFrame:
     """Fetch every page of the given runs once, land the raw responses, then land their records.
 
-    The responses are written as they came (``lake_root/responses``) before
+    ``pages_at_once`` pages of each run are requested at a time, until one of them holds no records or none is
+    accepted. The responses are written as they came (``lake_root/responses``) before
     anything reads them, so a retried task never changes what later steps
     see. Returns one row per requested page: run_id, page, url, fetched,
     accepted, reason and records (elements of an accepted page).
     """
-    fetched = pages.read_paged(spark, url_template, runs, pages=pages_per_run, partitions=partitions)
-    fetched.write.mode("overwrite").parquet(f"{lake_root}/responses")
-    landed_responses = spark.read.parquet(f"{lake_root}/responses").withColumns({
-        "page_id": F.xxhash64("run_id", "page"),
-        "http_status": F.when(F.col("ok"), F.lit(200)),
-        "fetched_at": F.lit(None).cast("timestamp_ntz"),
-    })
+    landed_responses, first = None, 1
+    while runs:
+        fetched = pages.read_paged(spark, url_template, runs, pages=(first, first + pages_at_once - 1), partitions=partitions)
+        fetched.write.mode("overwrite").parquet(f"{lake_root}/responses/first_page={first}")
+        landed_responses = spark.read.parquet(f"{lake_root}/responses").withColumns({
+            "page_id": F.xxhash64("run_id", "page"),
+            "http_status": F.when(F.col("ok"), F.lit(200)),
+            "fetched_at": F.lit(None).cast("timestamp_ntz"),
+        })
+        sizes = pages.page_status(landed_responses.filter(F.col("page") >= first)).filter("reason is null")
+        more = sizes.groupBy("run_id").agg(F.min(F.size("bikes")).alias("fewest")).filter("fewest > 0")
+        runs, first = sorted(r["run_id"] for r in more.collect()), first + pages_at_once
     land_pages(landed_responses, lake_root)
     status = pages.page_status(landed_responses)
     return status.select(

@@ -23,6 +23,8 @@ from starload.sources import lake, landed
 from starload.sources.tables import read_table
 
 RECORD_KEY = ["filename", "line_no", "element"]
+# JSON's names for Spark's variant types; all others are numbers.
+JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,6 +173,16 @@ def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return reports.name_variants(_typed(spark, folder))
 
 
+def landed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the records carry, with which JSON types and from which batch to which."""
+    fields = _records(spark, folder).select("batch_id", "raw").lateralJoin(spark.tvf.variant_explode(F.col("raw").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    named = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    return fields.groupBy(F.col("key").alias("field"), F.coalesce(named[kind], F.lit("number")).alias("json_type")).agg(
+        F.count("*").alias("records"), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
+    )
+
+
 def hot_key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten keys with the most records and their share of all records."""
     return reports.hot_keys(_typed(spark, folder))

@@ -168,8 +168,9 @@ def _hashed(extract_rows: DataFrame) -> DataFrame:
 
 def scd2_initial_load(spark, folder: str) -> DataFrame:
     """Every owner of the earliest extract as one active version, keys dense in id order."""
-    e1, _, t1, _ = first_two(_snapshots(spark, folder))
-    return scd2.initial_load(e1, OWNER_SPEC, t1)
+    snapshots = _snapshots(spark, folder)
+    day = extract_dates(snapshots)[0]
+    return scd2.initial_load(latest_rows(extract(snapshots, day)), OWNER_SPEC, midnight(day))
 
 
 def changed_extract_rows(d1: DataFrame, e2: DataFrame) -> DataFrame:

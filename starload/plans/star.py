@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.dates import timestamp_literal
+from starload.operators import audit
 from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.operators.calendar import in_calendar
@@ -22,12 +24,15 @@ from starload.plans.bikes import FEED_CLOCK
 from starload.plans.landing import landed_lines
 from starload.plans.warehouse import LoadInterrupted, Warehouse
 from starload.session import materialize, work_dir
+from starload.sources import landed
 from starload.sources.tables import read_table
 
 # The moment at which bike states are read back by :func:`dim_bike_as_of`.
 AS_OF = dt.datetime(2026, 10, 1, 12, 0, 0)
 # The batch whose saved dimension :func:`dim_snapshot_at_batch` reads back.
 SNAPSHOT_BATCH = 30
+# When the job that loads whatever is pending runs.
+RUNS = bikes.DailyRuns(dt.date(2026, 9, 1), (dt.time(6), dt.time(13, 30)))
 # First day of batch 1; a batch's day is this day + (batch_id - 1).
 FEED_FIRST_DAY = dt.date(2026, 9, 1)
 
@@ -95,6 +100,33 @@ def incremental_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return wh.facts(spark)
 
 
+def load_pending_on_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Load pending files twice a day, dating bike versions by the run's start; the final dimension.
+
+    A run takes the files that have landed whole since the run before, whatever their batch: the run is their batch here.
+    """
+    lines = landed.with_arrival(landed_lines(spark, folder))
+    wh = Warehouse(work_dir(spark, "runs"), RUNS)
+    wh.load(lines.withColumn("batch_id", RUNS.next_after(F.col("arrived_at"))).drop("arrived_at"))
+    return wh.dimension(spark)
+
+
+def legacy_takeover_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the old bike dimension and load every landed batch on top of it; all versions, old and new.
+
+    Old versions that start when the new loads have begun are set aside in the warehouse, with the reason.
+    """
+    lines = landed_lines(spark, folder)
+    old = read_table(spark, folder, "bike_versions")
+    in_time = F.col("valid_from") < timestamp_literal(FEED_CLOCK.ts_of(1))
+    wh = Warehouse(work_dir(spark, "takeover"), FEED_CLOCK, keys_after=old.agg(F.max("surrogateId")).first()[0] or 0)
+    aside = old.filter(~in_time).withColumn("reason", F.lit("starts_after_first_load"))
+    aside.write.parquet(wh.path("old_versions_set_aside"))
+    wh.take_over(audit.repair_history(old.filter(in_time), scd2.BIKE_SPEC))
+    wh.load(lines)
+    return wh.dimension(spark)
+
+
 def stage_mark_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """Per loaded batch: staged records and the processing mark from the load log."""
     wh = _loaded(spark, folder, "marks")

@@ -2,22 +2,29 @@
 
 Layout under the warehouse root (plain Parquet, one writer at a time)::
 
-    stage/batch_id=N/       accepted records as raw documents with lineage
-    quarantine/batch_id=N/  bad lines of rejected files, with their reason
-    dim/batch_id=N/         the whole bike dimension as it stood after batch N
-    facts/batch_id=N/       the batch's factless theft facts
-    load_log/               one row per completed batch (its processing mark)
+    stage/batch_id=N/source=S/       accepted records as raw documents with lineage
+    quarantine/batch_id=N/source=S/  bad lines of rejected files, with their reason
+    dim/batch_id=N/run=R/            the whole bike dimension as it stood after batch N
+    facts/batch_id=N/run=R/          the batch's factless theft facts
+    load_log/                        one row per applied batch and run (its processing mark)
 
 For each run of pending batches the steps are: stage and quarantine, the
 dimension snapshots, the facts, and only then the load-log rows. Readers see
-logged batches only, so a run stopped half-way leaves nothing visible;
-rerunning it overwrites the same batch partitions and reuses the batch times,
+what the log names, so a run stopped half-way leaves nothing visible;
+rerunning it replaces the same partitions and reuses the batch times,
 giving the same rows and keys as an uninterrupted load. Several pending
 batches are applied in one pass (:func:`starload.operators.scd2.backfill` on
-top of the last logged snapshot), which equals applying them one by one.
+top of an earlier snapshot), which equals applying them one by one.
+
+A file may arrive after its batch was applied. :meth:`Warehouse.apply_pending`
+then restates that batch and all later ones under a new run, which takes the
+place of the old one once it is logged.
 
 Spark's Parquet tables have no UPDATE: the processing mark of a staged row
 is not written into the stage but read from the load log, which only grows.
+A batch with no accepted record, or no bad line, still writes a row of nulls
+to its partition, so that a rerun always replaces what was there and the
+batch is known to have been staged; readers skip these rows.
 """
 
 from __future__ import annotations
@@ -36,9 +43,28 @@ from starload.session import materialize
 from starload.sources import landed
 
 STAGE_COLUMNS = ["raw", "filename", "copied_at", "ingested_at", "url", "batch_id", "line_no", "element"]
-LOG_SCHEMA = "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint"
+LOG_SCHEMA = (
+    "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint, "
+    "run bigint, sources bigint"
+)
 QUARANTINE_COLUMNS = ["filename", "line_no", "batch_id", "reason", "line"]
-QUARANTINE_SCHEMA = "filename string, line_no int, batch_id bigint, reason string, line string"
+# Per table: its columns and the one that is never null in a real row.
+TABLES = {
+    "stage": (
+        "raw variant, filename string, copied_at timestamp_ntz, ingested_at timestamp_ntz, url string, line_no int, "
+        "element int, landed_at timestamp_ntz, batch_id bigint, source string", "filename",
+    ),
+    "quarantine": ("filename string, line_no int, reason string, line string, batch_id bigint, source string", "filename"),
+    "dim": (
+        "surrogateId bigint, id string, description string, frame_model string, manufacturer_name string, serial string, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz, isActive boolean, entryHash string, batch_id bigint, run bigint",
+        "surrogateId",
+    ),
+    "facts": (
+        "surrogateId bigint, bikeid bigint, date date, fact string, location string, bike_sk bigint, batch_id bigint, run bigint",
+        "surrogateId",
+    ),
+}
 # Stage sub-partition written by batch loads; a stream writes one per micro-batch.
 BATCH_SOURCE = "load"
 
@@ -53,10 +79,11 @@ class BatchOrderError(ValueError):
 
 @dataclass
 class Warehouse:
-    """Paths of one warehouse and the clock that dates its batches."""
+    """Paths of one warehouse, the clock that dates its batches, and the greatest key that new bike versions may not use."""
 
     root: str
-    clock: bikes.BatchClock
+    clock: bikes.BatchClock | bikes.DailyRuns
+    keys_after: int = 0
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -70,26 +97,26 @@ class Warehouse:
     # ----- readers ----------------------------------------------------------------------
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """The load log: one row per completed batch (a few bytes each)."""
+        """The load log: per applied batch its latest run (a few bytes each)."""
         if not self._exists(spark, "load_log"):
             return spark.createDataFrame([], LOG_SCHEMA)
-        return spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+        rows = spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+        return rows.groupBy("batch_id").agg(F.max_by(F.struct(*rows.columns), "run").alias("r")).select("r.*")
 
     def logged_batches(self, spark: SparkSession) -> set[int]:
         return {r[0] for r in self.log(spark).select("batch_id").collect()}
 
-    def last_logged(self, spark: SparkSession):
-        rows = self.log(spark).orderBy(F.desc("batch_id")).limit(1).collect()
-        return rows[0] if rows else None
-
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A batch-partitioned table, with ``batch_id`` typed BIGINT as written."""
-        return spark.read.parquet(self.path(table)).withColumn("batch_id", F.col("batch_id").cast("long"))
+        """All rows of a batch-partitioned table, those of unlogged and replaced runs included."""
+        schema, never_null = TABLES[table]
+        if not self._exists(spark, table):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path(table)).filter(F.col(never_null).isNotNull())
 
     def _logged_only(self, spark: SparkSession, table: str) -> DataFrame:
         # The log has one small row per batch, so broadcasting it is safe.
-        done = F.broadcast(self.log(spark).select("batch_id"))
-        return self.read(spark, table).join(done, "batch_id", "left_semi")
+        done = F.broadcast(self.log(spark).select("batch_id", "run"))
+        return self.read(spark, table).join(done, ["batch_id", "run"], "left_semi")
 
     def stage(self, spark: SparkSession) -> DataFrame:
         """Staged rows; ``ingested_at`` is the load-log mark of their batch (NULL while pending)."""
@@ -107,22 +134,18 @@ class Warehouse:
         return self._logged_only(spark, "facts").select(*facts_op.FACT_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        """Quarantined lines; the schema is stated, so a clean load reads as an empty table."""
-        if not self._exists(spark, "quarantine"):
-            return spark.createDataFrame([], QUARANTINE_SCHEMA)
-        return spark.read.schema(QUARANTINE_SCHEMA + ", source string").parquet(self.path("quarantine")).select(
-            *QUARANTINE_COLUMNS
-        )
+        """Quarantined lines."""
+        return self.read(spark, "quarantine").select(*QUARANTINE_COLUMNS)
 
     def dimension(self, spark: SparkSession, at_batch: int | None = None) -> DataFrame | None:
         """The dimension snapshot of the last logged batch (at or before ``at_batch``)."""
         log = self.log(spark)
         if at_batch is not None:
             log = log.filter(F.col("batch_id") <= at_batch)
-        last = log.agg(F.max("batch_id")).first()[0]
+        last = log.orderBy(F.desc("batch_id")).first()
         if last is None:
             return None
-        snap = self.read(spark, "dim").filter(F.col("batch_id") == last)
+        snap = self.read(spark, "dim").filter((F.col("batch_id") == last["batch_id"]) & (F.col("run") == last["run"]))
         return snap.select(*scd2.BIKE_SPEC.columns)
 
     # ----- writers ----------------------------------------------------------------------
@@ -140,11 +163,12 @@ class Warehouse:
     def calendar_table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("dim_date"))
 
-
-    def _overwrite(self, df: DataFrame, table: str, by: tuple[str, ...] = ("batch_id",)) -> None:
-        """Replace the partitions present in ``df``; other partitions stay."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*by).parquet(self.path(table)))
+    def _replace(self, rows: DataFrame, table: str, batches: DataFrame, by: str, value: str | int) -> None:
+        """Replace what ``batches`` (batch_id) hold under ``by=value``, also where there are no rows now."""
+        marked = rows.unionByName(batches.select("batch_id"), allowMissingColumns=True).withColumn(by, F.lit(value))
+        # A batch's rows meet in few tasks, hence few files; large batches are split.
+        (marked.hint("rebalance", F.col("batch_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", by).parquet(self.path(table)))
 
     def stage_classified(self, classified: DataFrame, source: str) -> None:
         """Stage the accepted records of classified lines and quarantine the bad lines.
@@ -157,12 +181,11 @@ class Warehouse:
         records = landed.explode_records(landed.accepted_lines(classified))
         staged = records.select(
             "raw", "filename", self.clock.ts("batch_id").alias("copied_at"),
-            F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element",
-            "landed_at", F.lit(source).alias("source"),
+            F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element", "landed_at",
         )
-        self._overwrite(staged, "stage", by=("batch_id", "source"))
-        bad = landed.quarantine(classified).withColumn("source", F.lit(source))
-        self._overwrite(bad, "quarantine", by=("batch_id", "source"))
+        batches = classified.select("batch_id").distinct()
+        self._replace(staged, "stage", batches, "source", source)
+        self._replace(landed.quarantine(classified), "quarantine", batches, "source", source)
 
     def stage_batches(self, lines: DataFrame, batch_ids: Iterable[int] | None = None) -> None:
         """Stage accepted records and quarantine bad lines of the given (default: all) batches.
@@ -177,37 +200,37 @@ class Warehouse:
         finally:
             classified.unpersist()
 
-    def mark(self, spark: SparkSession, batch_ids: Iterable[int], records: DataFrame | None = None) -> None:
+    def mark(self, spark: SparkSession, batch_ids: Iterable[int]) -> None:
         """Append a processing mark for each batch not yet marked; earlier marks never change."""
         done = self.logged_batches(spark)
-        new = sorted(b for b in batch_ids if b not in done)
-        if not new:
+        self._log_run(spark, sorted(b for b in batch_ids if b not in done), self._next_run(spark))
+
+    def _next_run(self, spark: SparkSession) -> int:
+        return int(self.log(spark).agg(F.max("run")).first()[0] or 0) + 1
+
+    def _log_run(self, spark: SparkSession, batch_ids: list[int], run: int) -> None:
+        """Log ``batch_ids`` as applied by ``run``, with the facts it wrote and the sources staged so far."""
+        if not batch_ids:
             return
-        rows = spark.createDataFrame([(b,) for b in new], "batch_id bigint").withColumns({
-            "batch_ts": self.clock.ts(), "ingested_at": self.clock.ts(),
-        })
-        if records is None:
-            records = spark.createDataFrame([], "batch_id bigint, records bigint, max_fact_sk bigint")
-        rows = rows.join(F.broadcast(records), "batch_id", "left")
-        rows.select("batch_id", "batch_ts", "ingested_at", "records", "max_fact_sk").write.mode("append").parquet(
-            self.path("load_log")
-        )
+        written = self.read(spark, "facts").filter((F.col("run") == run) & F.col("batch_id").isin(batch_ids))
+        totals = {r[0]: r[1:] for r in written.groupBy("batch_id").agg(F.count("*"), F.max("surrogateId")).collect()}
+        sources = self.staged_sources(spark)
+        rows = []
+        for b in batch_ids:
+            at = self.clock.ts_of(b)
+            rows.append((b, at, at, *totals.get(b, (0, None)), run, sources.get(b, 0)))
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("load_log"))
 
     # ----- the load ---------------------------------------------------------------------
 
-    def _check_order(self, todo: list[int], last) -> None:
-        if last is not None and self.clock.ts_of(todo[0]) <= last["batch_ts"]:
-            raise BatchOrderError(f"batch {todo[0]} is not later than logged batch {last['batch_id']}")
-
     def load(self, lines: DataFrame, batches: Iterable[int] | None = None, stop_after: str | None = None) -> list[int]:
         """Stage and apply every pending batch of ``lines`` (or only ``batches``) in batch order.
 
-        Returns the batches logged. ``stop_after`` in {'stage', 'dim',
-        'facts'} raises :class:`LoadInterrupted` after that write, before the
+        Returns the batches logged; a pending batch that is not later than the last logged one is refused.
+        ``stop_after`` in {'stage', 'dim', 'facts'} raises :class:`LoadInterrupted` after that write, before the
         log, as a crash there would.
         """
         spark = lines.sparkSession
-        last = self.last_logged(spark)
         done = self.logged_batches(spark)
         wanted = None if batches is None else set(batches)
         # One small row per batch.
@@ -215,65 +238,64 @@ class Warehouse:
         todo = sorted(b for b in available if b not in done and (wanted is None or b in wanted))
         if not todo:
             return []
-        self._check_order(todo, last)
+        if done and self.clock.ts_of(todo[0]) <= self.clock.ts_of(max(done)):
+            raise BatchOrderError(f"batch {todo[0]} is not later than logged batch {max(done)}")
         self.stage_batches(lines, todo)
         if stop_after == "stage":
             raise LoadInterrupted("stopped after staging")
-        self._apply(spark, todo, last, stop_after)
+        self._apply(spark, todo, stop_after)
         return todo
 
-    def staged_batches(self, spark: SparkSession) -> list[int]:
-        """Batch ids present in the stage."""
+    def take_over(self, dim: DataFrame) -> None:
+        """Start from an existing bike dimension, kept as the snapshot of a batch 0. The warehouse must be new."""
+        spark = dim.sparkSession
+        before_all = spark.createDataFrame([(0,)], "batch_id bigint")
+        self._replace(dim.withColumn("batch_id", F.lit(0).cast("long")), "dim", before_all, "run", 1)
+        self._log_run(spark, [0], 1)
+
+    def staged_sources(self, spark: SparkSession) -> dict[int, int]:
+        """Per staged batch, how many sources wrote to it; read from partition names, batches without records included."""
         if not self._exists(spark, "stage"):
-            return []
-        return sorted(r[0] for r in self.read(spark, "stage").select("batch_id").distinct().collect())
+            return {}
+        written = spark.read.schema(TABLES["stage"][0]).parquet(self.path("stage"))
+        return dict(sorted(map(tuple, written.groupBy("batch_id").agg(F.count_distinct("source")).collect())))
 
     def apply_pending(self, spark: SparkSession, ready_before=None, stop_after: str | None = None) -> list[int]:
-        """Apply staged batches not yet logged, in batch order; return them.
+        """Apply what was staged since the last run, in batch order; return the batches applied.
 
-        With ``ready_before`` (a datetime) only batches whose load time is
-        before it are applied, and the first batch that is not ready stops
-        the run, so batches are never applied out of order.
+        Something staged for a batch that is already logged restates that batch and all logged ones after it, however
+        late it came. With ``ready_before`` (a datetime) other batches wait until their load time is before it.
         """
-        last = self.last_logged(spark)
-        done = self.logged_batches(spark)
-        todo = []
-        for b in self.staged_batches(spark):
-            if b in done:
-                continue
-            if ready_before is not None and self.clock.ts_of(b) >= ready_before:
-                break
-            todo.append(b)
-        if not todo:
-            return []
-        self._check_order(todo, last)
-        self._apply(spark, todo, last, stop_after)
+        logged = {r["batch_id"]: r["sources"] for r in self.log(spark).collect()}
+        staged = self.staged_sources(spark)
+        ready = [b for b in staged if b in logged or ready_before is None or self.clock.ts_of(b) < ready_before]
+        changed = [b for b in ready if logged.get(b) != staged[b]]
+        todo = [b for b in ready if changed and b >= changed[0]]
+        if todo:
+            self._apply(spark, todo, stop_after)
         return todo
 
-    def _apply(self, spark, todo: list[int], last, stop_after: str | None) -> None:
-        clock = self.clock
-        # Work from the durable stage, not from the raw lines.
-        stage_rows = self.read(spark, "stage").filter(F.col("batch_id").isin(todo))
-        typed = landed.typed_fields(stage_rows.drop("copied_at", "ingested_at")).withColumn("batch_ts", clock.ts())
-        typed = materialize(typed)
-
-        base = self.dimension(spark) if last is not None else None
-        dim = materialize(bikes.dimension(typed, base=base))
-        self._overwrite(snapshots(dim, todo, clock), "dim")
+    def _apply(self, spark, todo: list[int], stop_after: str | None) -> None:
+        """Apply all of ``todo`` on top of the last logged batch before it."""
+        clock, run = self.clock, self._next_run(spark)
+        batches = spark.createDataFrame([(b,) for b in todo], "batch_id bigint")
+        # Work from the durable stage, not from the raw lines. Raw documents go no further.
+        staged = self.read(spark, "stage").filter(F.col("batch_id").isin(todo))
+        typed = landed.typed_fields(staged).drop("raw", "url", "copied_at", "ingested_at", "source")
+        typed = materialize(typed.withColumn("batch_ts", clock.ts()))
+
+        base = self.dimension(spark, at_batch=todo[0] - 1)
+        dim = materialize(bikes.dimension(typed, base=base, keys_after=self.keys_after))
+        self._replace(snapshots(dim, todo, clock), "dim", batches, "run", run)
         if stop_after == "dim":
             raise LoadInterrupted("stopped after the dimension snapshots")
 
-        start = int(last["max_fact_sk"] or 0) if last is not None else 0
-        self._overwrite(bikes.facts(typed, dim, start=start), "facts")
+        earlier = self.log(spark).filter(F.col("batch_id") < todo[0])
+        start = earlier.agg(F.max("max_fact_sk")).first()[0] or 0
+        self._replace(bikes.facts(typed, dim, start=start), "facts", batches, "run", run)
         if stop_after == "facts":
             raise LoadInterrupted("stopped after the facts")
-
-        written = self.read(spark, "facts").filter(F.col("batch_id").isin(todo))
-        # Fact keys grow with the batch, so a batch's maximum is the running maximum.
-        per_batch = written.groupBy("batch_id").agg(
-            F.count("*").alias("records"), F.max("surrogateId").alias("max_fact_sk")
-        )
-        self.mark(spark, todo, per_batch)
+        self._log_run(spark, todo, run)
 
 
 def snapshots(dim: DataFrame, batch_ids: list[int], clock) -> DataFrame:

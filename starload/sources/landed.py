@@ -35,6 +35,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY)
 
 
+def with_arrival(lines: DataFrame) -> DataFrame:
+    """Add ``arrived_at``: when the last row of the line's file landed."""
+    arrivals = lines.groupBy("filename").agg(F.max("landed_at").alias("arrived_at"))
+    return lines.join(arrivals, "filename")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``parsed`` (variant or NULL) and ``kind`` (see :mod:`starload.functions.json`)."""
     parsed = lines.withColumn("parsed", J.parse("line"))

@@ -7,7 +7,7 @@ that array is one record.
 :class:`PagedApiSource` is a Python data source that requests one URL per
 (run, page): the requests are split over a bounded number of partitions, so
 at most that many run at once, each with a timeout and a few retries on
-throttling or server errors. A task retry would fetch again, so extraction
+throttling, server errors, timeouts and dropped connections. A task retry would fetch again, so extraction
 lands what it fetched once and later steps read the landed copy.
 """
 
@@ -93,8 +93,10 @@ class PagedApiReader(DataSourceReader):
                     time.sleep(min(2 ** attempt, 30))
                     continue
                 return False, None
-            except (urllib.error.URLError, FileNotFoundError, OSError):
-                return False, None
+            except OSError as err:  # timeouts and dropped connections; a missing file stays missing
+                if isinstance(getattr(err, "reason", err), FileNotFoundError) or attempt == self.retries:
+                    return False, None
+                time.sleep(min(2 ** attempt, 30))
         return False, None
 
     def read(self, partition):

@@ -52,8 +52,8 @@ def _reject(name):
     raise ValueError(name)
 
 
-def read_lines(folder: str) -> list[dict]:
-    return pq.read_table(f"{folder}/landed_lines.parquet").to_pylist()
+def read_lines(folder: str, table: str = "landed_lines") -> list[dict]:
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
 def distinct_lines(rows: list[dict]) -> list[dict]:
@@ -160,8 +160,8 @@ def record_order(r):
     return (r["batch_id"], r["landed_at"], r["filename"], r["line_no"], r["element"])
 
 
-def load(rows: list[dict]):
-    """(dimension rows, fact rows) from applying every batch in order."""
+def load(rows: list[dict], batch_ts=batch_ts):
+    """(dimension rows, fact rows) from applying every batch in order; ``batch_ts`` dates a batch."""
     recs = sorted(records(rows), key=record_order)
     for r in recs:
         r.update(typed(r))

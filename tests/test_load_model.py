@@ -288,6 +288,17 @@ def test_typed_projection_labels_and_fingerprints(spark, case, typed_records):
     assert _sorted(tuple(r) for r in landing.surrogate_keys(spark, folder).collect()) == want_sk
 
 
+def test_field_profile(spark, case, typed_records):
+    folder, _, _ = case
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "number", float: "number"}
+    batches = collections.defaultdict(list)
+    for r in typed_records:
+        for name, value in r["raw"].items():
+            batches[name, kinds[type(value)]].append(r["batch_id"])
+    want = _sorted((*k, len(b), min(b), max(b)) for k, b in batches.items())
+    assert _sorted(tuple(r) for r in landing.landed_field_profile(spark, folder).collect()) == want
+
+
 def test_hot_keys_and_name_variants(spark, case, typed_records):
     folder, _, _ = case
     per_key = collections.Counter(r["id"] for r in typed_records)

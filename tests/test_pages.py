@@ -124,15 +124,15 @@ def test_pages_to_dimension_equals_runs_applied_in_order(spark, responses):
     for r in rows:
         run_ts[r["run_id"]] = max(run_ts.get(r["run_id"], r["fetched_at"]), r["fetched_at"])
     active, dim, sk = {}, [], 1
-    for run in sorted(run_ts):
+    for ts in sorted(set(run_ts.values())):
         last = {}
-        for r in sorted((r for r in rows if r["run_id"] == run), key=lambda r: r["page"]):
+        together = [r for r in rows if run_ts[r["run_id"]] == ts]
+        for r in sorted(together, key=lambda r: (r["run_id"], r["page"], r["page_id"])):
             for b in _accepted(r) or []:
                 if isinstance(b, dict):
                     t = M.typed({"raw": b})
                     if t["id"] is not None:
                         last[t["id"]] = t
-        ts = run_ts[run]
         for key in sorted(last):
             t = last[key]
             h = M.fingerprint([key, *[t[f] for f in M.TRACKED]])
