@@ -3,8 +3,9 @@
 A window is a fixed number of consecutive words. A word goes when a window that covers it also starts at an earlier
 place: in a document with a smaller identifier, or earlier in the same one.
 
-Every window has a 64-bit hash. Hashes are dealt to buckets, and a bucket finds the earliest place of each of its hashes and
-reports all later places. Reports and documents then meet by groups of documents, where the covered words are cut.
+Every window has a 64-bit hash, and a second, independent one that deals it to a bucket. A bucket finds the earliest place of
+each of its hashes and reports all later places. Buckets keep their size as the corpus grows, so the chance that two different
+windows meet with equal hashes grows only in proportion to it: about one window in 10^13. Reports and documents then meet by groups of documents, where the covered words are cut.
 Hashes and places travel as packed arrays. A task first settles the windows that repeat among its own documents, so that a
 passage which a third of all documents share reaches its bucket once per task and not once per document.
 """
@@ -31,6 +32,9 @@ GATHERED = 2_000_000
 #: Stands for a null identifier, before all others.
 NO_ID = -(1 << 63)
 
+#: Odd multipliers of the two hashes.
+HASH, DEAL = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
+
 PLACES = "docs binary, counts binary, starts binary"
 
 
@@ -44,9 +48,8 @@ class WordHashes(dict):
         return found
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, size: int, base: int = HASH) -> np.ndarray:
     """A hash for each window of ``size`` word hashes, put together from windows of half the length."""
-    base = 0x9E3779B97F4A7C15
     hashes, covered, found, done = words, 1, None, 0
     while True:
         if size & covered:
@@ -95,18 +98,17 @@ def deal_windows(window: int, buckets: int):
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
-        gathered: list[tuple[int, np.ndarray]] = []
+        gathered: list[tuple[int, np.ndarray, np.ndarray]] = []
 
         def send() -> Iterator[pd.DataFrame]:
             gathered.sort(key=lambda x: x[0])
-            hashes = np.concatenate([h for _, h in gathered])
-            docs = np.repeat([d for d, _ in gathered], [len(h) for _, h in gathered])
-            starts = np.concatenate([np.arange(len(h), dtype=np.int32) for _, h in gathered])
+            hashes, bucket = (np.concatenate([g[i] for g in gathered]) for i in (1, 2))
+            docs = np.repeat([d for d, _, _ in gathered], [len(h) for _, h, _ in gathered])
+            starts = np.concatenate([np.arange(len(h), dtype=np.int32) for _, h, _ in gathered])
             gathered.clear()
             settled = repeats(hashes, docs, starts)
-            rows = [{"bucket": int(hashes[0] % buckets), "hashes": b"", **pack_places(docs[settled], starts[settled])}]
-            hashes, docs, starts = hashes[~settled], docs[~settled], starts[~settled]
-            bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+            rows = [{"bucket": int(bucket[0]), "hashes": b"", **pack_places(docs[settled], starts[settled])}]
+            hashes, bucket, docs, starts = (x[~settled] for x in (hashes, bucket, docs, starts))
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 packed = pack_places(docs[part], starts[part])
@@ -119,7 +121,8 @@ def deal_windows(window: int, buckets: int):
                 words = text.encode().split()
                 if len(words) >= window:
                     hashed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-                    gathered.append((doc, window_hashes(hashed, window)))
+                    bucket = (window_hashes(hashed, window, DEAL) % np.uint64(buckets)).astype(np.int32)
+                    gathered.append((doc, window_hashes(hashed, window), bucket))
                     waiting += len(words)
                 if waiting > GATHERED:
                     yield from send()
