@@ -7,7 +7,8 @@ Every window has a 64-bit hash, and a second, independent one that deals it to a
 each of its hashes and reports all later places. Buckets keep their size as the corpus grows, so the chance that two different
 windows meet with equal hashes grows only in proportion to it: about one window in 10^13. Reports and documents then meet by groups of documents, where the covered words are cut.
 Hashes and places travel as packed arrays. A task first settles the windows that repeat among its own documents, so that a
-passage which a third of all documents share reaches its bucket once per task and not once per document.
+passage which a third of all documents share reaches its bucket once per task and not once per document. Settled places need
+no comparison; they pass through the buckets by group of documents, so that none receives more of them than a group has words.
 """
 
 from __future__ import annotations
@@ -93,8 +94,14 @@ def repeats(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndar
     return later
 
 
+def split_by(keys: np.ndarray) -> list[np.ndarray]:
+    """The positions of each distinct key, in their order."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(order) else []
+
+
 def deal_windows(window: int, buckets: int):
-    """From documents to their packed windows by bucket; those settled in the task have no hashes."""
+    """From documents to their packed windows by bucket; those settled in the task have no hashes and are dealt by document."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -107,12 +114,12 @@ def deal_windows(window: int, buckets: int):
             starts = np.concatenate([np.arange(len(h), dtype=np.int32) for _, h, _ in gathered])
             gathered.clear()
             settled = repeats(hashes, docs, starts)
-            rows = [{"bucket": int(bucket[0]), "hashes": b"", **pack_places(docs[settled], starts[settled])}]
-            hashes, bucket, docs, starts = (x[~settled] for x in (hashes, bucket, docs, starts))
-            order = np.argsort(bucket, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                packed = pack_places(docs[part], starts[part])
-                rows.append({"bucket": int(bucket[part[0]]), "hashes": hashes[part].tobytes(), **packed})
+            bucket = np.where(settled, group_of(docs, buckets), bucket)
+            rows = []
+            for chosen in (np.flatnonzero(settled), np.flatnonzero(~settled)):
+                for part in (chosen[p] for p in split_by(bucket[chosen])):
+                    sent = b"" if settled[part[0]] else hashes[part].tobytes()
+                    rows.append({"bucket": int(bucket[part[0]]), "hashes": sent, **pack_places(docs[part], starts[part])})
             yield pd.DataFrame(rows)
 
         waiting = 0

@@ -1,8 +1,12 @@
 import re
+from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from corpus_rows import empty, frame, odd_texts, prose
 
+from starload.llm import substring_dedup
 from starload.llm.substring_dedup import remove_repeated_passages
 
 
@@ -39,3 +43,14 @@ def test_null_and_repeated_identifiers(spark):
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(((r["doc_id"], r["n_words"], r["n_removed"]) for r in got), key=repr) == sorted([(4, 25, 25), (4, 25, 25), (None, 26, 0), (7, 0, 0)], key=repr)
     assert remove_repeated_passages(empty(spark)).collect() == []
+
+
+def test_copies_of_one_text_spread_over_all_buckets(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "GATHERED", 5_000)
+    docs = pd.DataFrame({"doc": range(2_000), "text": prose(5, 60)})
+    places = Counter()
+    for rows in substring_dedup.deal_windows(20, 10)(iter([docs])):
+        for bucket, counts in zip(rows["bucket"], rows["counts"], strict=True):
+            places[bucket] += int(np.frombuffer(counts, np.int32).sum())
+    assert sum(places.values()) == 2_000 * 41
+    assert max(places.values()) < 2 * 2_000 * 41 / 10
