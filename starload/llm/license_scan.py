@@ -8,6 +8,7 @@ shunting-yard method and evaluated to the licences it names and whether permissi
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,8 +44,8 @@ NOTICE_PHRASES = {
 #: What introduces a licence expression.
 TAGS = ("spdx-license-identifier:", "license-expression:")
 
-#: An expression ends with its line; a longer one is no expression.
-EXPRESSION_CHARS = 1000
+#: What ends an expression: its line, its comment, or a mark that no expression has.
+EXPRESSION_END = re.compile(r"\n|\*/|-->|[,;\"'#]")
 
 #: Bytes that belong to words once A-Z are in lower case: digits, a-z and all of non-ASCII. Others become spaces.
 WORD_BYTES = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
@@ -67,26 +68,29 @@ RESULT = (
 )
 
 
-def evaluate_expression(expression: str) -> tuple[frozenset[str], bool] | None:
+def evaluate_expression(expression: str) -> tuple[set[str], bool] | None:
     """The licences an expression names and whether it can be met with permissive ones; None if malformed.
 
     ``with`` binds closest and adds an exception to its licence, then ``and`` (both must be permissive),
     then ``or`` (one is enough).
     """
-    values: list[tuple[frozenset[str], bool]] = []
+    values: list[tuple[set[str], bool]] = []
     waiting: list[str] = []
 
     def apply(operator: str) -> None:
         (right, right_free), (left, left_free) = values.pop(), values.pop()
         if operator == "with":
             (licence,), (exception,) = left, right
-            values.append((frozenset([f"{licence} with {exception}"]), left_free))
+            values.append(({f"{licence} with {exception}"}, left_free))
         else:
-            values.append((left | right, left_free or right_free if operator == "or" else left_free and right_free))
+            fewer, more = sorted((left, right), key=len)
+            more |= fewer  # in place, so that a long list takes time in proportion to its length
+            values.append((more, left_free or right_free if operator == "or" else left_free and right_free))
 
     after_value = False
     try:
-        for token in re.findall(r"[()]|[^\s()]+", expression.lower()):
+        for match in re.finditer(r"[()]|[^\s()]+", expression):
+            token = match[0].lower()
             if token in BINDING:
                 if not after_value:
                     return None
@@ -103,7 +107,7 @@ def evaluate_expression(expression: str) -> tuple[frozenset[str], bool] | None:
             elif token == "(":
                 waiting.append(token)
             elif re.fullmatch(r"[a-z0-9][a-z0-9.+:-]*", token):
-                values.append((frozenset([token]), token in PERMISSIVE))
+                values.append(({token}, token in PERMISSIVE))
                 after_value = True
             else:
                 return None
@@ -115,14 +119,15 @@ def evaluate_expression(expression: str) -> tuple[frozenset[str], bool] | None:
         return None
 
 
-def find_expressions(text: str, tags) -> list[str]:
-    """The expressions after each tag, to the end of the line or of the comment."""
+def find_expressions(text: str, tags) -> Iterator[str]:
+    """The whole expression after each tag, to the end of the line or of the comment."""
     lowered = text.lower() if text.isascii() else "".join(c.lower() if c.isascii() else c for c in text)
-    found = []
+    stop = 0
     for end, _ in tags.iter(lowered):
-        line = lowered[end + 1 : end + 1 + EXPRESSION_CHARS].split("\n", 1)[0]
-        found.append(re.split(r"\*/|-->|[,;\"'#]", line)[0].strip(" \t\r."))
-    return found
+        if stop <= end:  # else the tag stands in the expression before it, and both end together
+            mark = EXPRESSION_END.search(lowered, end + 1)
+            stop = mark.start() if mark else len(lowered)
+        yield lowered[end + 1 : stop].strip(" \t\r.")
 
 
 def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:

@@ -52,3 +52,10 @@ def test_tags_and_notices(spark):
     got = [(r["labels"], r["permissive"], r["score"]) for r in scan_licences(frame(spark, texts)).orderBy("doc_id").collect()]
     assert got == [("gpl-2.0-only,mit", True, 1.0), ("", None, 0.5), ("mit", None, 0.8), ("gpl-3.0-only,mit", False, 1.0), ("", None, 0.0)]
     assert scan_licences(empty(spark)).collect() == []
+
+
+def test_long_expressions_are_read_whole(spark):
+    names = [f"licenseref-{i}" for i in range(3_000)]
+    texts = [f"SPDX-License-Identifier: {' AND '.join(['MIT'] * 400)} AND GPL-3.0-only\ncode", f"x License-Expression: {' OR '.join(names)} */ y"]
+    got = [(r["labels"], r["permissive"], r["score"]) for r in scan_licences(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [("gpl-3.0-only,mit", False, 1.0), (",".join(sorted(names)), False, 1.0)]
