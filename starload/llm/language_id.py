@@ -57,6 +57,16 @@ def log_frequencies(rows: list, key: str, languages: list[str]) -> tuple[dict[st
     return {r[key]: i for i, r in enumerate(rows)}, np.log(counts / counts.sum(axis=0))
 
 
+def sample_shares(sizes: dict[str, int], sample_docs: int) -> dict[str, float]:
+    """The share of each language's documents to sample: equal numbers, and what small languages lack goes to the larger."""
+    shares, left = {}, float(sample_docs)
+    for place, (language, size) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        taken = min(size, left / (len(sizes) - place))
+        shares[language] = taken / size
+        left -= taken
+    return shares
+
+
 def fit_languages(
     docs: DataFrame,
     sample_docs: int = 20_000,
@@ -67,13 +77,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Count words and letter groups by language over about ``sample_docs`` documents with a language.
 
-    The sample is drawn by a hash of the identifier and takes whole texts. The model keeps the
+    The sample is drawn by a hash of the identifier, for each language on its own so that rare ones are learnt too, and
+    takes whole texts. The model keeps the
     ``max_entries`` most frequent words and as many letter groups.
     """
     labelled = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = labelled.groupBy(lang_col).count().orderBy(lang_col).collect()
     languages = [r[0] for r in sizes]
-    share = sample_docs / max(1, sum(r[1] for r in sizes))
+    shares = sample_shares({r[0]: r[1] for r in sizes}, sample_docs)
+    share = F.coalesce(*[F.when(F.col(lang_col) == x, F.lit(s)) for x, s in shares.items()], F.lit(0.0))
     sample = labelled.filter(unit_hash(7, F.col(id_col)) < share)
 
     per_language = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]

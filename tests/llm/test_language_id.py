@@ -51,3 +51,14 @@ def test_no_labelled_documents(spark):
     nothing = fit_languages(empty(spark))
     assert [r["lang_pred"] for r in identify_languages(frame(spark, ["a word"]), nothing).collect()] == ["und"]
     assert identify_languages(empty(spark), nothing).collect() == []
+
+
+def test_rare_languages_are_learnt_from_a_small_sample(spark):
+    common = frame(spark, [sentence("en", i) for i in range(3_000)])
+    langs = ["xx", "yy"]
+    rare = frame(spark, [sentence(langs[i % 2], i) for i in range(20)], first_id=5_000, langs=langs)
+    model = fit_languages(common.unionByName(rare), sample_docs=30)
+    assert (model.word_scores.max(axis=0) > model.word_scores.min(axis=0)).all()  # words of every language were counted
+    texts = [sentence(langs[i % 2], i + 9_000) for i in range(100)]
+    got = identify_languages(frame(spark, texts, langs=langs), model).collect()
+    assert sum(r["lang_pred"] == r["lang"] for r in got) >= 95
