@@ -164,8 +164,8 @@ def extract_and_land(spark: SparkSession, url_template: str, runs: list[int], la
                      pages_at_once: int = 8, partitions: int = 8) -> DataFrame:
     """Fetch every page of the given runs once, land the raw responses, then land their records.
 
-    ``pages_at_once`` pages of each run are requested at a time, until one of them holds no records or none is
-    accepted. The responses are written as they came (``lake_root/responses``) before
+    ``pages_at_once`` pages of each run are requested at a time, until an accepted one holds no records. If none of
+    them is accepted after the retries, the end is unknown and the job fails. The responses are written as they came (``lake_root/responses``) before
     anything reads them, so a retried task never changes what later steps
     see. Returns one row per requested page: run_id, page, url, fetched,
     accepted, reason and records (elements of an accepted page).
@@ -180,8 +180,10 @@ def extract_and_land(spark: SparkSession, url_template: str, runs: list[int], la
             "fetched_at": F.lit(None).cast("timestamp_ntz"),
         })
         sizes = pages.page_status(landed_responses.filter(F.col("page") >= first)).filter("reason is null")
-        more = sizes.groupBy("run_id").agg(F.min(F.size("bikes")).alias("fewest")).filter("fewest > 0")
-        runs, first = sorted(r["run_id"] for r in more.collect()), first + pages_at_once
+        fewest = dict(sizes.groupBy("run_id").agg(F.min(F.size("bikes"))).collect())
+        if failed := sorted(set(runs) - set(fewest)):
+            raise RuntimeError(f"no accepted response on pages {first} to {first + pages_at_once - 1} of runs {failed}")
+        runs, first = sorted(r for r, n in fewest.items() if n > 0), first + pages_at_once
     land_pages(landed_responses, lake_root)
     status = pages.page_status(landed_responses)
     return status.select(

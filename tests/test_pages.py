@@ -76,6 +76,21 @@ def test_paged_source_reads_each_page_once(spark, tmp_path):
         (1, 1, True, '{"bikes": [{"id": 1}]}\n'), (1, 2, True, "ünïcode\r\n"), (1, 3, False, None)]
 
 
+def test_extraction_ends_only_at_an_empty_page(spark, tmp_path):
+    # Made-up listing: page 2 is broken, pages 3 and 4 are missing at first, page 6 is the end.
+    def put(page, body):
+        (tmp_path / f"r1p{page}.json").write_text(body)
+
+    for page, body in [(1, '{"bikes": [{"id": 1}]}'), (2, "<html>"), (5, '{"bikes": [{"id": 5}]}'), (6, '{"bikes": []}')]:
+        put(page, body)
+    template = "file://" + str(tmp_path) + "/r{run_id}p{page}.json"
+    with pytest.raises(RuntimeError, match="pages 3 to 4 of runs"):
+        extraction.extract_and_land(spark, template, [1], str(tmp_path / "outage"), pages_at_once=2)
+    put(4, '{"bikes": [{"id": 4}]}')
+    got = extraction.extract_and_land(spark, template, [1], str(tmp_path / "whole"), pages_at_once=2).collect()
+    assert sorted((r["page"], r["records"]) for r in got) == [(1, 1), (2, 0), (3, 0), (4, 1), (5, 1), (6, 0)]
+
+
 # ----- against a brute-force reading of the stored responses ---------------------------------
 
 def _accepted(row):
