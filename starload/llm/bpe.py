@@ -2,8 +2,9 @@
 
 A pair of bytes that stands inside no vocabulary token is a certain token boundary. Where such a pair
 is an ASCII character followed by white space, the tokenizer's word pattern breaks there too, so the
-text can be cut without changing its encoding. The fragments are encoded independently, each distinct
-one once per task while it stays in the cache, and their ids are put together again.
+text can be cut without changing its encoding. Long fragments, as in scripts that write no spaces, are also cut between two
+non-ASCII characters that meet in such a pair. The fragments are encoded independently, each short distinct
+one once while it stays in the cache, and their ids are put together again.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ from starload.sources.tables import read_table
 #: The word pattern of byte-level tokenizers of this kind.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Distinct fragments that a task remembers before it starts afresh.
-CACHED_FRAGMENTS = 400_000
+#: Characters of a fragment that is remembered at most, and of all remembered ones together.
+LONG_FRAGMENT, CACHED_CHARS = 64, 4_000_000
+
+#: First bytes of characters that are never white space; the white space of U+3000 begins like others and is told apart by its second byte.
+INKED = np.isin(np.arange(256), [b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2)])
 
 
 def default_tokenizer() -> str:
@@ -58,6 +62,27 @@ def fragment_pattern(tokens: dict[bytes, int]) -> re.Pattern:
     return re.compile(f"[{spaces}]*[^{spaces}]+(?:{unsure}[{spaces}]+[^{spaces}]+)*|[{spaces}]+")
 
 
+def long_fragment_cutter(tokens: dict[bytes, int]) -> Callable[[str], list[str]]:
+    """Cuts a fragment at forced boundaries between two non-ASCII characters other than white space.
+
+    A run of the word pattern that goes over such a cut goes on behind it as before, so nothing else changes.
+    """
+    free = np.ones((256, 256), bool)
+    for token in tokens:
+        data = np.frombuffer(token, np.uint8)
+        free[data[:-1], data[1:]] = False
+
+    def cut(fragment: str) -> list[str]:
+        data = np.frombuffer(fragment.encode() + b"\0", np.uint8)
+        starts = np.flatnonzero((data[:-1] & 0xC0) != 0x80)
+        inked = INKED[data[starts]] & ~((data[starts] == 0xE3) & (data[starts + 1] == 0x80))
+        places = np.flatnonzero(inked[1:] & inked[:-1] & free[data[starts[1:] - 1], data[starts[1:]]]) + 1
+        edges = [0, *places.tolist(), len(fragment)]
+        return [fragment[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+
+    return cut
+
+
 @lru_cache(maxsize=2)  # a Python worker serves many tasks
 def encoder(spec: str) -> Callable[[pa.Array], pa.Array]:
     """The function from texts to their token ids."""
@@ -65,19 +90,27 @@ def encoder(spec: str) -> Callable[[pa.Array], pa.Array]:
 
     tokens, special = read_vocabulary(spec)
     encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=tokens, special_tokens=special)
-    cut = fragment_pattern(tokens).findall
+    cut, cut_long = fragment_pattern(tokens).findall, long_fragment_cutter(tokens)
     known: dict[str, bytes] = {}
+    cached = 0
+
+    def encode_new(fragment: str, whole: bool = True) -> bytes:
+        nonlocal cached
+        if whole and len(fragment) > LONG_FRAGMENT:
+            return b"".join([known.get(part) or encode_new(part, whole=False) for part in cut_long(fragment)])
+        ids = np.array(encoding.encode(fragment, allowed_special="all"), np.int32).tobytes()
+        if len(fragment) <= LONG_FRAGMENT:
+            cached += len(fragment) + 16  # what a short one takes besides its characters
+            if cached > CACHED_CHARS:
+                known.clear()
+                cached = 0
+            known[fragment] = ids
+        return ids
 
     def encode(texts: pa.Array) -> pa.Array:
         packed, ends = [], [0]
         for text in texts:
-            fragments = cut(text.as_py() or "")
-            if len(known) > CACHED_FRAGMENTS:
-                known.clear()
-            for fragment in fragments:
-                if fragment not in known:
-                    known[fragment] = np.array(encoding.encode(fragment, allowed_special="all"), np.int32).tobytes()
-            packed.append(b"".join(map(known.__getitem__, fragments)))
+            packed.append(b"".join([known.get(fragment) or encode_new(fragment) for fragment in cut(text.as_py() or "")]))
             ends.append(ends[-1] + len(packed[-1]) // 4)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -119,7 +152,7 @@ def encode_texts(
 
     ``tokenizer`` is the path of a byte-level BPE file. Special tokens written out in a text get their own
     id, and none are added. With ``decoded_col`` the ids are also decoded again in the same pass, to check the
-    round trip. Existing columns of these names are replaced; all other columns and all rows stay.
+    round trip. Existing columns of these names are replaced; all other columns and all rows stay. An empty table stays empty.
     """
     spec = read_file(df, tokenizer)
     added = T.StructType().add(ids_col, T.ArrayType(T.IntegerType()))

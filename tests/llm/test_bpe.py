@@ -4,6 +4,7 @@ import random
 from corpus_rows import empty, frame, odd_texts, prose
 from tokenizers import Tokenizer
 
+from starload.llm import bpe
 from starload.llm.bpe import decode_ids, encode_texts
 
 
@@ -20,8 +21,28 @@ def random_text(seed: int) -> str:
     return "".join(rng.choices(parts, k=rng.randint(1, 60)))
 
 
+def unspaced_text(seed: int) -> str:
+    """Long runs of characters from scripts without spaces, with a few of other kinds between them."""
+    rng = random.Random(seed)
+    kinds = [(0x4E00, 0x9FFF), (0x3041, 0x30FF), (0x0E01, 0x0E3A), (0xAC00, 0xD7A3), (0x1F600, 0x1F64F), (0x3001, 0x3011)]
+    parts = [chr(rng.randint(*rng.choice(kinds))) for _ in range(rng.randint(60, 400))]
+    for _ in range(rng.randint(0, 30)):
+        parts[rng.randrange(len(parts))] = rng.choice(["\u3000", "\u3000\u3000", "\u2003", "\xa0\xa0", "\x85", "'s", "!'s", "é", "7", "٣", "a\u0301", "<|endoftext|>"])
+    return "".join(parts)
+
+
+def test_long_runs_are_cut_and_only_short_ones_remembered():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        cut = bpe.long_fragment_cutter(bpe.read_vocabulary(f.read())[0])
+    for text in map(unspaced_text, range(50)):
+        parts = cut(text)
+        assert "".join(parts) == text and max(map(len, parts)) < len(text) / 2
+    assert cut("abc" * 100) == ["abc" * 100]
+
+
 def test_ids_and_texts_equal_those_of_the_tokenizer_library(spark):
-    texts = [*odd_texts(), *map(random_text, range(2_000)), prose(4, 300)]
+    texts = [*odd_texts(), *map(random_text, range(2_000)), *map(unspaced_text, range(500)), prose(4, 300)]
     known = tokenizer()
     want = [e.ids for e in known.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     encoded = encode_texts(frame(spark, texts), decoded_col="decoded")
