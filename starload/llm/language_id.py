@@ -128,7 +128,7 @@ def identify_languages(df: DataFrame, model: LanguageModel, text_col: str = "tex
     """Add ``lang_pred`` and ``score``, the language's share of the probability, to every row.
 
     Null texts and texts without letters are ``und`` with score 0, as is every text if the model knows no
-    language. Existing columns of these names are replaced.
+    language. Existing columns of these names are replaced. An empty table stays empty.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
 
@@ -148,6 +148,10 @@ def identify_languages(df: DataFrame, model: LanguageModel, text_col: str = "tex
 
         def identify(text: str | None) -> tuple[str, float]:
             words = Counter(letters((text or "").lower()))
+            for mixed in [w for w in words if not w.isalpha()]:  # fractions, raised digits and Roman numerals are no letters
+                times = words.pop(mixed)
+                for part in "".join(c if c.isalpha() else " " for c in mixed).split():
+                    words[part] += times
             if not words or not model.languages:
                 return UNKNOWN, 0.0
             total = np.array(list(words.values())) @ np.array([score_word(w) for w in words])

@@ -39,10 +39,10 @@ def test_unseen_word_backs_off_to_its_longest_known_letter_group(model):
 
 
 def test_odd_rows(spark, model):
-    docs = frame(spark, [*odd_texts(), "123 !? _", "٣"])
+    docs = frame(spark, [*odd_texts(), "123 !? _", "٣", "½ ² Ⅷ"])
     got = {r["text"]: (r["lang_pred"], r["score"]) for r in identify_languages(docs, model).collect()}
-    assert len(got) == len(odd_texts()) + 2
-    for text in (None, "", "123 !? _", "٣"):
+    assert len(got) == len(odd_texts()) + 3
+    for text in (None, "", "123 !? _", "٣", "½ ² Ⅷ"):
         assert got[text] == ("und", 0.0)
     assert all(lang in ENDINGS for text, (lang, _) in got.items() if text and any(c.isalpha() for c in text))
 
