@@ -39,6 +39,20 @@ NOTICE_PHRASES = {
     "cc0 1 0 universal": "cc0-1.0",
     "dedicated to the public domain": "public-domain",
     "this is free and unencumbered software": "unlicense",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "boost software license version 1 0": "bsl-1.0",
+    "eclipse public license": "epl",
+    "common development and distribution license": "cddl",
+    "european union public licence": "eupl",
+    "sil open font license": "ofl-1.1",
+    "artistic license 2 0": "artistic-2.0",
+    "do what the fuck you want to public license": "wtfpl",
+    "server side public license": "sspl-1.0",
+    "gnu free documentation license": "gfdl",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "cc by nd": "cc-by-nd",
+    "open database license": "odbl",
 }
 
 #: What introduces a licence expression.
@@ -99,6 +113,8 @@ def evaluate_expression(expression: str) -> tuple[set[str], bool] | None:
                 waiting.append(token)
                 after_value = False
             elif token == ")":
+                if not after_value:
+                    return None
                 while waiting[-1] != "(":
                     apply(waiting.pop())
                 waiting.pop()
@@ -137,7 +153,7 @@ def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:
     and the smallest and largest word at which one starts (null if there is none); ``base_labels`` and
     ``labels``, distinct, sorted and comma-joined; ``permissive``, whether permissive licences meet every
     tagged expression (null without one); and ``score``, the weight of the strongest evidence: 1 for a well-formed expression, 0.8 for a notice, 0.5 for a base phrase or a
-    malformed expression, 0 for nothing. A null text counts as empty. Existing columns of these names are replaced.
+    malformed expression, 0 for nothing. A null text counts as empty. Existing columns of these names are replaced. An empty table stays empty.
     """
 
     def make():

@@ -19,7 +19,7 @@ def test_expressions(expression, licences, permissive):
     assert evaluate_expression(expression) == (licences, permissive)
 
 
-@pytest.mark.parametrize("malformed", ["", "MIT OR", "OR MIT", "(MIT", "MIT)", "MIT ISC", "(MIT OR ISC) WITH x", "()", "MIT AND AND ISC", "with"])
+@pytest.mark.parametrize("malformed", ["", "MIT OR", "OR MIT", "(MIT", "MIT)", "MIT ISC", "(MIT OR ISC) WITH x", "()", "MIT AND AND ISC", "with", "MIT OR (ISC OR) Zlib"])
 def test_malformed_expressions(malformed):
     assert evaluate_expression(malformed) is None
 
