@@ -87,8 +87,8 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(-np.clip(density[1] - density[0] + self.prior, -500, 500)))
 
 
-def fit(labelled: DataFrame, label_col: str, columns: list[str], shrinkage: float = 0.05) -> QuadraticDiscriminant:
-    """Fit both classes in one aggregation over all labelled rows; each class needs two rows at least."""
+def fit(labelled: DataFrame, label_col: str, columns: list[str], shrinkage: float = 0.05) -> QuadraticDiscriminant | None:
+    """Fit both classes in one aggregation over all labelled rows; None if a class has fewer than two rows."""
     pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
     found = (
         labelled.groupBy(F.col(label_col).alias("label"))
@@ -102,7 +102,7 @@ def fit(labelled: DataFrame, label_col: str, columns: list[str], shrinkage: floa
         .collect()
     )
     if [r["label"] for r in found] != [0, 1]:
-        raise ValueError("the labelled rows hold fewer than two documents of a class")
+        return None
     means, factors = [], []
     for row in found:
         covariance = np.zeros((len(columns), len(columns)))
@@ -114,14 +114,16 @@ def fit(labelled: DataFrame, label_col: str, columns: list[str], shrinkage: floa
     return QuadraticDiscriminant(means, factors, float(np.log(found[1]["n"] / found[0]["n"])))
 
 
-def fit_quality(measured: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
+def fit_quality(measured: DataFrame, labels: DataFrame) -> QuadraticDiscriminant | None:
     """Learn from the rows with statistics whose ``doc_id`` has a label and is not held out."""
     taught = measured.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "quality"), "doc_id")
     return fit(taught, "quality", STATISTICS)
 
 
-def quality_score(model: QuadraticDiscriminant) -> Column:
-    """The probability that a row with statistics is of good quality."""
+def quality_score(model: QuadraticDiscriminant | None) -> Column:
+    """The probability that a row with statistics is of good quality; 1 without a model, which rejects nothing."""
+    if model is None:
+        return F.lit(1.0)
 
     @F.pandas_udf(T.DoubleType())
     def probability(*columns: pd.Series) -> pd.Series:
@@ -135,7 +137,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` (doc_id, quality) teaches the two classes, 0 and 1; held-out documents and null labels teach
     nothing. ``predicted`` is 1 from a score of GOOD on. Null and empty texts get the score of a text
-    without words; repeated rows are scored each. Without two labelled documents of each class it raises ValueError.
+    without words; repeated rows are scored each. Without two labelled documents of each class every score is 1. An empty table
+    gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     measured = materialize(add_statistics(rows).drop("text"))

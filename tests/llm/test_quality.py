@@ -67,5 +67,8 @@ def test_odd_rows_are_scored_and_filtered(spark):
 
 
 def test_too_few_labels(spark):
-    with pytest.raises(ValueError, match="fewer than two"):
-        score_quality(empty(spark), labelled(spark, [], bool))
+    nothing = labelled(spark, [], bool)
+    assert score_quality(empty(spark), nothing).collect() == []
+    docs = frame(spark, [prose(1, 50), None])
+    assert [r["score"] for r in score_quality(docs, nothing).collect()] == [1.0, 1.0]
+    assert keep_good(docs, nothing).count() == 2
