@@ -2,7 +2,8 @@
 
 Each input partition forms a run: its distinct digests in order, each with the identifier to keep and
 the number of copies. Rounds then merge ``fan_in`` neighbouring runs into one until a single run is
-left, which is still spread over tasks by digest. A text's 64-bit digest orders the runs; rows merge
+left, which is still spread over tasks by digest. Each round sorts what it brings together, keeps one row of each text,
+and is written before the next. A text's 64-bit digest orders the runs; rows merge
 only when the SHA-256 of the texts agrees too, so that two texts that share a digest stay apart.
 
 The answers go back down the same tree. Every merge and every join has the run in its key, so that a
@@ -11,7 +12,9 @@ text with a third of all rows never meets in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.text import ascii_lower
@@ -21,6 +24,21 @@ from starload.sources.tables import read_table
 RUN_KEY = ["digest", "sha"]
 
 
+def merge_runs(runs: DataFrame, fan_in: int, pick: Callable[[str], Column]) -> DataFrame:
+    """Merge ``fan_in`` neighbouring runs into one: equal digests meet in order, and one row of them goes on."""
+    merged = runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
+    equal = Window.partitionBy("run", *RUN_KEY)
+    return (
+        merged.withColumns({
+            "keep_id": pick("keep_id").over(equal),
+            "group_size": F.sum("group_size").over(equal),
+            "place": F.row_number().over(equal.orderBy(F.lit(0))),
+        })
+        .filter("place = 1")
+        .drop("place")
+    )
+
+
 def duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", fan_in: int = 16
 ) -> DataFrame:
@@ -45,12 +63,9 @@ def duplicate_groups(
     last_run = digests.agg(F.max("run")).first()[0] or 0
 
     runs = digests.groupBy("run", *RUN_KEY).agg(pick("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    levels = [runs]
+    levels = [materialize(runs.sortWithinPartitions("run", *RUN_KEY))]
     while last_run > 0:
-        runs = runs.groupBy(F.floor(F.col("run") / fan_in).cast("int").alias("run"), *RUN_KEY).agg(
-            pick("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-        )
-        levels.append(runs)
+        levels.append(materialize(merge_runs(levels[-1], fan_in, pick)))
         last_run //= fan_in
 
     # A text that occurs once needs no answer from above.
