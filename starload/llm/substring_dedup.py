@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.text import BATCH_ROWS
+from starload.operators.keys import with_dense_key
 from starload.sources.tables import read_table
 
 #: Bytes of text whose windows share a bucket, and whose documents share a group, on average.
@@ -40,12 +41,14 @@ PLACES = "docs binary, counts binary, starts binary"
 
 
 class WordHashes(dict):
-    """Hashes of words, each computed once while it is remembered."""
+    """Hashes of words, each short one computed once while it is remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
+        found = xxhash.xxh64_intdigest(word)
+        if len(word) <= 64:
+            if len(self) > 500_000:
+                self.clear()
+            self[word] = found
         return found
 
 
@@ -185,34 +188,45 @@ def cut_windows(window: int):
                 kept = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         found = pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
-        return pd.concat([texts[["doc"]].reset_index(drop=True), found], axis=1)
+        return pd.concat([texts[["id"]].reset_index(drop=True), found], axis=1)
 
     return cut
 
 
+def with_own_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``doc``, a number of each row's own that follows the order of ``id``. Identifiers that occur once each serve as they are."""
+    if rows.groupBy("id").count().filter("count > 1").isEmpty():
+        return rows.withColumn("doc", F.col("id"))
+    # Rows that share an identifier go by a hash of their text, so that they spread over tasks.
+    order = ["id", "_text", "_part"]
+    hashed = rows.withColumns({"_text": F.xxhash64("text"), "_part": F.spark_partition_id()})
+    return with_dense_key(hashed, "doc", order).drop("_text", "_part")
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` per input row; ``text`` is the kept words joined by one space.
 
     Words end at ASCII white space and are compared as they are. Null texts have no words. Rows with a
-    null identifier come before all others; rows that share an identifier do not count as each other's earlier place.
+    null identifier come before all others. Rows that share an identifier are documents of their own, one before the other.
     All windows are judged on the input. An empty table gives an empty result.
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     rows = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
+    rows = with_own_numbers(rows)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     windows = rows.select("doc", "text").mapInPandas(deal_windows(window, groups), f"bucket int, hashes binary, {PLACES}")
     reports = windows.groupBy("bucket").applyInPandas(report_repeats(groups), f"group int, {PLACES}")
     grouped = rows.withColumn("group", group_of(F.col("doc"), groups))
     kept = grouped.groupBy("group").cogroup(reports.groupBy("group")).applyInPandas(
-        cut_windows(window), "doc long, n_words long, n_removed long, text string"
+        cut_windows(window), "id long, n_words long, n_removed long, text string"
     )
-    return kept.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "text")
+    return kept.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_removed", "text")
 
 
 def documents_without_repeats(spark, folder: str) -> DataFrame:

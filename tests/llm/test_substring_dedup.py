@@ -45,6 +45,14 @@ def test_null_and_repeated_identifiers(spark):
     assert remove_repeated_passages(empty(spark)).collect() == []
 
 
+def test_different_texts_under_one_identifier_keep_their_own_words(spark):
+    long, short, other = prose(11, 200), prose(12, 22), prose(13, 90)
+    rows = [(4, long), (4, short), (4, short), (None, other), (None, prose(14, 5)), (None, other), (9, long)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted(((r["doc_id"], r["text"]) for r in got), key=repr)
+    assert kept == sorted([(4, long), (4, short), (4, ""), (None, other), (None, prose(14, 5)), (None, ""), (9, "")], key=repr)
+
+
 def test_copies_of_one_text_spread_over_all_buckets(monkeypatch):
     monkeypatch.setattr(substring_dedup, "GATHERED", 5_000)
     docs = pd.DataFrame({"doc": range(2_000), "text": prose(5, 60)})
