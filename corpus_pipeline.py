@@ -7,6 +7,7 @@ next one reads it, so that a lost executor costs one stage's work at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +25,29 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
+def with_places(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_place``: the identifier along with the row's place in its file, so that rows that share an identifier stay apart."""
+    place = F.struct("doc_id", "_metadata.file_path", "_metadata.row_index").alias("_place")
+    try:
+        return docs.select("*", place)
+    except AnalysisException:  # not read from files, so put into some first
+        folder = work_dir(spark, "documents")
+        docs.write.parquet(folder)
+        return spark.read.parquet(folder).select("*", place)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, the newest; rows without an identifier stay."""
-    dropped = duplicate_groups(docs, keep="largest").filter("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each text, the newest."""
+    placed = with_places(spark, docs)
+    dropped = duplicate_groups(placed, id_col="_place", keep="largest").filter("not kept")
+    return placed.join(dropped.select(F.col("doc_id").alias("_place")), "_place", "left_anti").select(*docs.columns)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the oldest; rows without an identifier stay."""
-    dropped = near_duplicates(docs, shingle_words=4, max_distance=4).filter("doc_id != component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: one without an identifier if there is any, else the oldest."""
+    placed = with_places(spark, docs)
+    dropped = near_duplicates(placed, shingle_words=4, max_distance=4, id_col="_place").filter("doc_id != component_id")
+    return placed.join(dropped.select(F.col("doc_id").alias("_place")), "_place", "left_anti").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table."""
+    """Apply all stages to the `documents` table. Empty tables are fine: without labels no document is rejected."""
     docs, folder = read_table(spark, sf_dir, "documents"), work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")

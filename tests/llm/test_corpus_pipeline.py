@@ -37,3 +37,26 @@ def test_stages(spark, tmp_path):
     assert set(mixed) <= set(dissimilar) and sorted(mixed) == sorted(encoded)
     assert docs.filter("not round_trip").count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(encoded)
+
+
+def test_rows_that_share_an_identifier(spark, tmp_path):
+    one, other, unique = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(5, one), (5, unique), (6, one), (None, other), (None, other), (None, prose(4, 80)), (7, near_copy(unique))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    distinct = corpus_pipeline.distinct_documents(spark, docs, "")
+    texts = [one, other, prose(4, 80), unique, near_copy(unique)]
+    assert sorted(r["text"] for r in distinct.collect()) == sorted(texts)
+    assert {r["doc_id"] for r in distinct.filter(distinct["text"] == one).collect()} == {6}
+    distinct.write.parquet(f"{tmp_path}/distinct")
+    dissimilar = corpus_pipeline.dissimilar_documents(spark, spark.read.parquet(f"{tmp_path}/distinct"), "")
+    assert sorted(r["text"] for r in dissimilar.collect()) == sorted(texts[:4])
+
+
+def test_empty_tables(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/a/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/a/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/a").collect() == []
+    frame(spark, [prose(i, 50) for i in range(9)]).select(*docs.columns).write.parquet(f"{tmp_path}/b/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/b/labels.parquet")
+    assert corpus_pipeline.good_documents(spark, spark.read.parquet(f"{tmp_path}/b/documents.parquet"), f"{tmp_path}/b").count() == 9
