@@ -42,9 +42,9 @@ def event_rows(typed: DataFrame) -> DataFrame:
     })
 
 
-def event_facts(typed: DataFrame, order: list[str], start: int = 0) -> DataFrame:
-    """Facts with a dense ``surrogateId`` after ``start`` in ``order``."""
-    carried = dict.fromkeys([*order, "batch_id", "id", "batch_ts", "bikeid", "date", "fact", "location"])
+def event_facts(typed: DataFrame, order: list[str], start: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Facts with a dense ``surrogateId`` after ``start`` in ``order``, and the columns to ``keep``."""
+    carried = dict.fromkeys([*order, *keep, "batch_id", "id", "batch_ts", "bikeid", "date", "fact", "location"])
     rows = event_rows(typed).select(*carried)  # raw documents would be shuffled and written along
     return with_dense_key(rows, "surrogateId", [F.col(c) for c in order], start=start)
 

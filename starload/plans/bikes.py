@@ -8,9 +8,9 @@ same steps batch by batch with durable writes.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import add_days, timestamp_literal
@@ -72,22 +72,73 @@ class DailyRuns:
         return F.greatest(day.cast("long") * len(self.times) + started + 1, F.lit(1))
 
 
+@dataclass(frozen=True)
+class LoadTimes:
+    """Batches that are numbered by their own load time, in microseconds since 1970."""
+
+    def ts(self, batch_id: Column | str = "batch_id") -> Column:
+        b = F.col(batch_id) if isinstance(batch_id, str) else batch_id
+        return timestamp_literal(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=(b / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+
+    def ts_of(self, batch_id: int) -> dt.datetime:
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=batch_id)
+
+    @staticmethod
+    def number(moment: Column) -> Column:
+        """The batch that is loaded at ``moment``."""
+        return F.unix_micros(moment.cast("timestamp"))
+
+
+class RunStarts:
+    """Load times that are the actual starts of runs, one run per batch.
+
+    A run's start is written down before anything else that it does. When the run is repeated, it keeps this time.
+    """
+
+    SCHEMA = "batch_id bigint, started_at timestamp_ntz"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        spark.createDataFrame([], self.SCHEMA).write.mode("append").parquet(path)
+        self.times = dict(map(tuple, spark.read.schema(self.SCHEMA).parquet(path).collect()))  # one small row per run
+
+    def start(self, batch_id: int) -> dt.datetime:
+        """The start of the batch's run: now, or that of its first attempt. Later runs start later, whatever the system's clock does."""
+        if batch_id not in self.times:
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            now = max([now, *[t + dt.timedelta(microseconds=1) for t in self.times.values()]])
+            self.spark.createDataFrame([(batch_id, now)], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            self.times[batch_id] = now
+        return self.times[batch_id]
+
+    def ts(self, batch_id: Column | str = "batch_id") -> Column:
+        b = F.col(batch_id) if isinstance(batch_id, str) else batch_id
+        known = F.create_map(*[x for batch, at in self.times.items() for x in (F.lit(batch).cast("long"), timestamp_literal(at))])
+        return known[b.cast("long")]
+
+    def ts_of(self, batch_id: int) -> dt.datetime:
+        return self.times[batch_id]
+
+
 def typed_records(lines: DataFrame, clock: BatchClock) -> DataFrame:
     """Accepted, de-duplicated records with typed fields and their batch time."""
     typed = landed.typed_fields(landed.records(lines)).withColumn("batch_ts", clock.ts())
     return typed.drop("raw", "url")
 
 
-def dimension(typed: DataFrame, base: DataFrame | None = None, keys_after: int = 0) -> DataFrame:
-    """Type-2 bike dimension over all batches of ``typed`` (optionally on top of ``base``)."""
-    return scd2.backfill(typed, scd2.BIKE_SPEC, "batch_id", "batch_ts", base=base, keys_after=keys_after)
+def dimension(typed: DataFrame, base: DataFrame | None = None, keys_after: int = 0,
+              order: tuple[str, ...] = scd2.BIKE_SPEC.order_by) -> DataFrame:
+    """Type-2 bike dimension over all batches of ``typed`` (optionally on top of ``base``); ``order`` is that of a batch's records."""
+    spec = replace(scd2.BIKE_SPEC, order_by=order)
+    return scd2.backfill(typed, spec, "batch_id", "batch_ts", base=base, keys_after=keys_after)
 
 
-def facts(typed: DataFrame, dim: DataFrame, start: int = 0) -> DataFrame:
-    """One fact per record, keyed densely in record order, with ``bike_sk``."""
-    keyed = facts_op.event_facts(typed, RECORD_ORDER, start=start)
+def facts(typed: DataFrame, dim: DataFrame, start: int = 0, order: tuple[str, ...] = scd2.BIKE_SPEC.order_by,
+          keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact per record, keyed densely in record order, with ``bike_sk`` and the columns to ``keep``."""
+    keyed = facts_op.event_facts(typed, ["batch_id", *order], start=start, keep=keep)
     resolved = facts_op.resolve_keys(keyed, dim, key="id", ts="batch_ts")
-    return resolved.select(*facts_op.FACT_COLUMNS)
+    return resolved.select(*facts_op.FACT_COLUMNS, *keep)
 
 
 def star(lines: DataFrame, clock: BatchClock) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import json as J
-from starload.operators import facts as facts_op
 from starload.operators import scd2
-from starload.operators.keys import with_dense_key
+from starload.plans.bikes import LoadTimes
+from starload.plans.warehouse import BATCH_SOURCE, Feed, Warehouse
 from starload.session import materialize, use_utc, work_dir
 from starload.sources import lake, landed, pages
+from starload.sources.listing import Extraction
 from starload.sources.tables import read_table
 
 PAGE_KEY = ["run_id", "page"]
 # Of the records loaded together, the last one per bike wins, in run, page and array order.
 PAGE_SPEC = scd2.Scd2Spec(tracked=scd2.BIKE_SPEC.tracked, order_by=("run_id", "page", "element", "page_id"))
-FACT_ORDER = ["loaded_at", "run_id", "page", "element", "page_id"]
 
 
 def api_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,52 +141,63 @@ def pages_to_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return run_dimension(typed_run_records(pages.page_records(responses, keep=["page_id", *PAGE_KEY]), responses))
 
 
-def page_file_facts(spark: SparkSession, files: str, responses: DataFrame) -> DataFrame:
-    """Theft facts of landed page files, each holding one JSON array, however many lines it takes.
+#: Records of landed page files. A run is loaded as part of the batch of all runs with the same last fetch.
+PAGES = Feed(
+    lineage="page_id bigint, run_id bigint, page int, element int",
+    order=("run_id", "page", "element", "page_id"),
+    rejected="page_id bigint, run_id bigint, page int, http_status int, reason string",
+    staged=("raw", "page_id", "run_id", "page", "url", "element", "copied_at", "ingested_at", "batch_id"),
+    kept=("page_id", "run_id", "page", "url", "element"),
+)
 
-    A file is named by its ``page_id``; ``responses`` gives its run, page and URL. Every record is one fact, tied to
-    the bike version that is active once its run has been loaded.
+
+def read_page_files(spark: SparkSession, files: str) -> DataFrame:
+    """Landed page files, each one JSON document however many lines it takes: page_id, parsed, bikes, reason.
+
+    A file is named by its ``page_id``. ``reason`` tells why a file is no JSON array; other files are not affected by it.
     """
-    records = lake.read_json_records(spark, files, multiline=True).select(
-        F.col("filename").cast("long").alias("page_id"), "element", F.col("raw").alias("record")
+    texts = spark.read.option("recursiveFileLookup", "true").text(files, wholetext=True)
+    docs = texts.select(lake.stored_name().cast("long").alias("page_id"), "value", J.parse("value").alias("parsed"))
+    bikes = F.try_variant_get("parsed", "$", "array<variant>")
+    reason = (
+        F.when(F.col("parsed").isNull() & ~J.is_json("value"), J.UNPARSABLE)
+        .when(F.col("parsed").isNull(), J.REPEATED_KEY)
+        .when(bikes.isNull(), "not_array")
     )
-    records = records.join(responses.select("page_id", *PAGE_KEY, "url"), "page_id")
-    typed = materialize(typed_run_records(records, responses))
-    events = facts_op.event_rows(typed.withColumn("loaded_at", F.col("batch_ts")))
-    keyed = with_dense_key(events.drop(*landed.TEXT_FIELDS), "surrogateId", [F.col(c) for c in FACT_ORDER])
-    facts = facts_op.resolve_keys(keyed, materialize(run_dimension(typed)), ts="loaded_at")
-    return facts.select(
-        "surrogateId", "page_id", "run_id", "page", "url", "element", "loaded_at", "bikeid", "date", "fact", "location", "bike_sk"
+    return docs.select("page_id", bikes.alias("bikes"), reason.alias("reason"))
+
+
+def load_page_files(warehouse: Warehouse, files: str, responses: DataFrame) -> list[int]:
+    """Load the runs whose page files have landed, through to theft facts; return the batches that were loaded.
+
+    Every object in a page's array is staged with its run, page and URL, which ``responses`` gives. Responses that were not accepted
+    and malformed files go to the quarantine with the reason. A run is logged once its dimension and facts are written and checked.
+    Runs that are logged are left alone, so the job can be started again at any time. ``warehouse`` must take :data:`PAGES`.
+    """
+    spark = responses.sparkSession
+    batch = LoadTimes.number(F.col("batch_ts")).alias("batch_id")
+    index = responses.join(run_times(responses), "run_id").select("page_id", *PAGE_KEY, "url", "http_status", "batch_ts", batch)
+    index = index.join(F.broadcast(warehouse.log(spark).select("batch_id")), "batch_id", "left_anti")  # one row per batch
+    docs = materialize(read_page_files(spark, files).join(index, "page_id"))
+    staged = docs.filter("reason is null").select(
+        "page_id", *PAGE_KEY, "url", "batch_id", F.col("batch_ts").alias("copied_at"), F.posexplode("bikes").alias("place", "raw")
     )
+    staged = staged.withColumn("element", (F.col("place") + 1).cast("int")).drop("place").filter(pages.is_object(F.col("raw")))
+    refused = pages.rejected_pages(responses).join(index.select("page_id", "batch_id"), "page_id")
+    malformed = docs.filter("reason is not null").select(*refused.columns)
+    warehouse.stage_records(staged, refused.unionByName(malformed), index.select("batch_id").distinct(), BATCH_SOURCE)
+    return warehouse.apply_pending(spark)
 
 
-def extract_and_land(spark: SparkSession, url_template: str, runs: list[int], lake_root: str,
-                     pages_at_once: int = 8, partitions: int = 8) -> DataFrame:
-    """Fetch every page of the given runs once, land the raw responses, then land their records.
+def extract_and_land(spark: SparkSession, url_template: str, runs: list[int], lake_root: str, **options) -> DataFrame:
+    """Extract every page of the given runs, then land their records per run and page.
 
-    ``pages_at_once`` pages of each run are requested at a time, until an accepted one holds no records. If none of
-    them is accepted after the retries, the end is unknown and the job fails. The responses are written as they came (``lake_root/responses``) before
-    anything reads them, so a retried task never changes what later steps
-    see. Returns one row per requested page: run_id, page, url, fetched,
+    See :class:`starload.sources.listing.Extraction` for the ``options``; a page that keeps failing fails the job. Returns one row per response: run_id, page, url,
     accepted, reason and records (elements of an accepted page).
     """
-    landed_responses, first = None, 1
-    while runs:
-        fetched = pages.read_paged(spark, url_template, runs, pages=(first, first + pages_at_once - 1), partitions=partitions)
-        fetched.write.mode("overwrite").parquet(f"{lake_root}/responses/first_page={first}")
-        landed_responses = spark.read.parquet(f"{lake_root}/responses").withColumns({
-            "page_id": F.xxhash64("run_id", "page"),
-            "http_status": F.when(F.col("ok"), F.lit(200)),
-            "fetched_at": F.lit(None).cast("timestamp_ntz"),
-        })
-        sizes = pages.page_status(landed_responses.filter(F.col("page") >= first)).filter("reason is null")
-        fewest = dict(sizes.groupBy("run_id").agg(F.min(F.size("bikes"))).collect())
-        if failed := sorted(set(runs) - set(fewest)):
-            raise RuntimeError(f"no accepted response on pages {first} to {first + pages_at_once - 1} of runs {failed}")
-        runs, first = sorted(r for r, n in fewest.items() if n > 0), first + pages_at_once
-    land_pages(landed_responses, lake_root)
-    status = pages.page_status(landed_responses)
-    return status.select(
-        "run_id", "page", "url", F.col("ok").alias("fetched"), F.col("reason").isNull().alias("accepted"), "reason",
-        F.when(F.col("reason").isNull(), F.size("bikes")).otherwise(0).cast("long").alias("records"),
+    responses = Extraction(spark, url_template, lake_root, runs, **options).run()
+    accepted = responses.filter("reason is null").withColumns({"page_id": F.xxhash64("run_id", "page"), "http_status": F.lit(200)})
+    land_pages(accepted, f"{lake_root}/landed")
+    return responses.select(
+        "run_id", "page", "url", F.col("reason").isNull().alias("accepted"), "reason", F.coalesce("records", F.lit(0)).cast("long").alias("records")
     )

@@ -6,10 +6,12 @@ Layout under the warehouse root (plain Parquet, one writer at a time)::
     quarantine/batch_id=N/source=S/  bad lines of rejected files, with their reason
     dim/batch_id=N/run=R/            the whole bike dimension as it stood after batch N
     facts/batch_id=N/run=R/          the batch's factless theft facts
+    violations/run=R/                what the run's tables broke of the schema's constraints
     load_log/                        one row per applied batch and run (its processing mark)
 
 For each run of pending batches the steps are: stage and quarantine, the
-dimension snapshots, the facts, and only then the load-log rows. Readers see
+dimension snapshots, the facts, a check of both tables against the schema's constraints,
+and only then the load-log rows. A run that breaks a constraint is held back whole. Readers see
 what the log names, so a run stopped half-way leaves nothing visible;
 rerunning it replaces the same partitions and reuses the batch times,
 giving the same rows and keys as an uninterrupted load. Several pending
@@ -29,42 +31,67 @@ batch is known to have been staged; readers skip these rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators import calendar
+from starload.operators import audit, calendar
 from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.plans import bikes
 from starload.session import materialize
 from starload.sources import landed
 
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A kind of input: the columns that tell where a record came from, and the order of a batch's records.
+
+    ``lineage`` and ``rejected`` are the column definitions of staged records and of the quarantine, ``staged`` the columns that readers
+    of the stage see, and ``kept`` those that facts keep.
+    """
+
+    lineage: str
+    order: tuple[str, ...]
+    rejected: str
+    staged: tuple[str, ...]
+    kept: tuple[str, ...] = ()
+
+    def tables(self) -> dict[str, tuple[str, str]]:
+        """Per table: its columns and the one that is never null in a real row."""
+        stage = f"raw variant, {self.lineage}, copied_at timestamp_ntz, ingested_at timestamp_ntz, url string, batch_id bigint, source string"
+        known = dict(column.split() for column in f"{self.lineage}, url string".split(", "))
+        kept = "".join(f"{name} {known[name]}, " for name in self.kept)
+        return {
+            "stage": (stage, self.lineage.split()[0]),
+            "quarantine": (f"{self.rejected}, batch_id bigint, source string", self.rejected.split()[0]),
+            "dim": (DIM_SCHEMA, "surrogateId"),
+            "facts": (f"surrogateId bigint, bikeid bigint, date date, fact string, location string, bike_sk bigint, {kept}batch_id bigint, run bigint", "surrogateId"),
+        }
+
+
+DIM_SCHEMA = (
+    "surrogateId bigint, id string, description string, frame_model string, manufacturer_name string, serial string, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz, isActive boolean, entryHash string, batch_id bigint, run bigint"
+)
 STAGE_COLUMNS = ["raw", "filename", "copied_at", "ingested_at", "url", "batch_id", "line_no", "element"]
+LINES = Feed(
+    lineage="filename string, line_no int, element int, landed_at timestamp_ntz",
+    order=scd2.BIKE_SPEC.order_by,
+    rejected="filename string, line_no int, reason string, line string",
+    staged=tuple(STAGE_COLUMNS),
+)
 LOG_SCHEMA = (
     "batch_id bigint, batch_ts timestamp_ntz, ingested_at timestamp_ntz, records bigint, max_fact_sk bigint, "
     "run bigint, sources bigint"
 )
 QUARANTINE_COLUMNS = ["filename", "line_no", "batch_id", "reason", "line"]
-# Per table: its columns and the one that is never null in a real row.
-TABLES = {
-    "stage": (
-        "raw variant, filename string, copied_at timestamp_ntz, ingested_at timestamp_ntz, url string, line_no int, "
-        "element int, landed_at timestamp_ntz, batch_id bigint, source string", "filename",
-    ),
-    "quarantine": ("filename string, line_no int, reason string, line string, batch_id bigint, source string", "filename"),
-    "dim": (
-        "surrogateId bigint, id string, description string, frame_model string, manufacturer_name string, serial string, "
-        "valid_from timestamp_ntz, valid_to timestamp_ntz, isActive boolean, entryHash string, batch_id bigint, run bigint",
-        "surrogateId",
-    ),
-    "facts": (
-        "surrogateId bigint, bikeid bigint, date date, fact string, location string, bike_sk bigint, batch_id bigint, run bigint",
-        "surrogateId",
-    ),
-}
+# Columns of the dimension that are never null.
+REQUIRED = ["valid_from", "valid_to", "isActive", "entryHash"]
 # Stage sub-partition written by batch loads; a stream writes one per micro-batch.
 BATCH_SOURCE = "load"
 
@@ -77,13 +104,22 @@ class BatchOrderError(ValueError):
     """A pending batch is not later than the last logged one."""
 
 
+class ConstraintError(ValueError):
+    """A run's tables break the schema's constraints; ``checks`` names those that failed."""
+
+    def __init__(self, run: int, checks: list[str]):
+        super().__init__(f"run {run} is held back: {', '.join(checks)}")
+        self.checks = checks
+
+
 @dataclass
 class Warehouse:
-    """Paths of one warehouse, the clock that dates its batches, and the greatest key that new bike versions may not use."""
+    """Paths of one warehouse, the clock that dates its batches, the greatest key that new bike versions may not use, and its kind of input."""
 
     root: str
-    clock: bikes.BatchClock | bikes.DailyRuns
+    clock: bikes.BatchClock | bikes.DailyRuns | bikes.LoadTimes | bikes.RunStarts
     keys_after: int = 0
+    feed: Feed = LINES
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -108,7 +144,7 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """All rows of a batch-partitioned table, those of unlogged and replaced runs included."""
-        schema, never_null = TABLES[table]
+        schema, never_null = self.feed.tables()[table]
         if not self._exists(spark, table):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.path(table)).filter(F.col(never_null).isNotNull())
@@ -122,29 +158,36 @@ class Warehouse:
         """Staged rows; ``ingested_at`` is the load-log mark of their batch (NULL while pending)."""
         rows = self.read(spark, "stage").drop("ingested_at")
         marks = F.broadcast(self.log(spark).select("batch_id", "ingested_at"))
-        return rows.join(marks, "batch_id", "left").select(*STAGE_COLUMNS)
+        return rows.join(marks, "batch_id", "left").select(*self.feed.staged)
 
     def pending(self, spark: SparkSession) -> DataFrame:
         """Staged rows of batches not yet marked as processed."""
         rows = self.read(spark, "stage")
         done = F.broadcast(self.log(spark).select("batch_id"))
-        return rows.join(done, "batch_id", "left_anti").select(*STAGE_COLUMNS)
+        return rows.join(done, "batch_id", "left_anti").select(*self.feed.staged)
 
     def facts(self, spark: SparkSession) -> DataFrame:
-        return self._logged_only(spark, "facts").select(*facts_op.FACT_COLUMNS)
+        return self._logged_only(spark, "facts").select(*facts_op.FACT_COLUMNS, *self.feed.kept)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        """Quarantined lines."""
-        return self.read(spark, "quarantine").select(*QUARANTINE_COLUMNS)
+        """What was rejected, with the reason."""
+        rows = self.read(spark, "quarantine")
+        return rows.select(*QUARANTINE_COLUMNS) if self.feed is LINES else rows.drop("batch_id", "source")
+
+    def violations(self, spark: SparkSession) -> DataFrame:
+        """Broken constraints of all runs that were held back: table_name, column_name, check_name, key, run."""
+        return spark.read.schema(f"{VIOLATION_SCHEMA}, run bigint").parquet(self.path("violations"))
 
     def dimension(self, spark: SparkSession, at_batch: int | None = None) -> DataFrame | None:
         """The dimension snapshot of the last logged batch (at or before ``at_batch``)."""
-        log = self.log(spark)
-        if at_batch is not None:
-            log = log.filter(F.col("batch_id") <= at_batch)
-        last = log.orderBy(F.desc("batch_id")).first()
-        if last is None:
+        rows = [r for r in self.log(spark).collect() if at_batch is None or r["batch_id"] <= at_batch]
+        return self._snapshot(spark, rows)
+
+    def _snapshot(self, spark: SparkSession, logged: list) -> DataFrame | None:
+        """The dimension after the last of some logged batches."""
+        if not logged:
             return None
+        last = max(logged, key=lambda r: r["batch_id"])
         snap = self.read(spark, "dim").filter((F.col("batch_id") == last["batch_id"]) & (F.col("run") == last["run"]))
         return snap.select(*scd2.BIKE_SPEC.columns)
 
@@ -183,9 +226,12 @@ class Warehouse:
             "raw", "filename", self.clock.ts("batch_id").alias("copied_at"),
             F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element", "landed_at",
         )
-        batches = classified.select("batch_id").distinct()
+        self.stage_records(staged, landed.quarantine(classified), classified.select("batch_id").distinct(), source)
+
+    def stage_records(self, staged: DataFrame, rejected: DataFrame, batches: DataFrame, source: str) -> None:
+        """Write staged records and rejected input of ``batches``, replacing what ``source`` wrote for them before."""
         self._replace(staged, "stage", batches, "source", source)
-        self._replace(landed.quarantine(classified), "quarantine", batches, "source", source)
+        self._replace(rejected, "quarantine", batches, "source", source)
 
     def stage_batches(self, lines: DataFrame, batch_ids: Iterable[int] | None = None) -> None:
         """Stage accepted records and quarantine bad lines of the given (default: all) batches.
@@ -257,7 +303,7 @@ class Warehouse:
         """Per staged batch, how many sources wrote to it; read from partition names, batches without records included."""
         if not self._exists(spark, "stage"):
             return {}
-        written = spark.read.schema(TABLES["stage"][0]).parquet(self.path("stage"))
+        written = spark.read.schema(self.feed.tables()["stage"][0]).parquet(self.path("stage"))
         return dict(sorted(map(tuple, written.groupBy("batch_id").agg(F.count_distinct("source")).collect())))
 
     def apply_pending(self, spark: SparkSession, ready_before=None, stop_after: str | None = None) -> list[int]:
@@ -277,26 +323,70 @@ class Warehouse:
 
     def _apply(self, spark, todo: list[int], stop_after: str | None) -> None:
         """Apply all of ``todo`` on top of the last logged batch before it."""
-        clock, run = self.clock, self._next_run(spark)
+        clock, logged = self.clock, self.log(spark).collect()  # one small row per batch
+        run = max([r["run"] for r in logged], default=0) + 1
+        earlier = [r for r in logged if r["batch_id"] < todo[0]]
         batches = spark.createDataFrame([(b,) for b in todo], "batch_id bigint")
         # Work from the durable stage, not from the raw lines. Raw documents go no further.
         staged = self.read(spark, "stage").filter(F.col("batch_id").isin(todo))
-        typed = landed.typed_fields(staged).drop("raw", "url", "copied_at", "ingested_at", "source")
+        unused = {"raw", "url", "copied_at", "ingested_at", "source"} - set(self.feed.kept)
+        typed = landed.typed_fields(staged).drop(*unused)
         typed = materialize(typed.withColumn("batch_ts", clock.ts()))
 
-        base = self.dimension(spark, at_batch=todo[0] - 1)
-        dim = materialize(bikes.dimension(typed, base=base, keys_after=self.keys_after))
+        base = self._snapshot(spark, earlier)
+        dim = materialize(bikes.dimension(typed, base=base, keys_after=self.keys_after, order=self.feed.order))
         self._replace(snapshots(dim, todo, clock), "dim", batches, "run", run)
         if stop_after == "dim":
             raise LoadInterrupted("stopped after the dimension snapshots")
 
-        earlier = self.log(spark).filter(F.col("batch_id") < todo[0])
-        start = earlier.agg(F.max("max_fact_sk")).first()[0] or 0
-        self._replace(bikes.facts(typed, dim, start=start), "facts", batches, "run", run)
+        start = max([r["max_fact_sk"] or 0 for r in earlier], default=0)
+        self._replace(bikes.facts(typed, dim, start=start, order=self.feed.order, keep=self.feed.kept), "facts", batches, "run", run)
         if stop_after == "facts":
             raise LoadInterrupted("stopped after the facts")
+        self._check(spark, todo, run, start)
         self._log_run(spark, todo, run)
 
+    def _check(self, spark: SparkSession, todo: list[int], run: int, start: int) -> None:
+        """Hold the run back if the tables it wrote break a constraint.
+
+        The last snapshot holds every version, so the earlier ones need no check. ``start`` is the greatest key of earlier facts.
+        """
+        dim = self.read(spark, "dim").filter((F.col("batch_id") == todo[-1]) & (F.col("run") == run))
+        facts = self.read(spark, "facts").filter(F.col("batch_id").isin(todo) & (F.col("run") == run))
+        found = broken_constraints(dim, facts, start)
+        report = f"{self.path('violations')}/run={run}/attempt={uuid.uuid4().hex}"
+        found.write.parquet(report)
+        written = spark.read.schema(VIOLATION_SCHEMA).parquet(report)
+        if checks := sorted(r[0] for r in written.select("check_name").distinct().collect()):
+            raise ConstraintError(run, checks)
+
+
+VIOLATION_SCHEMA = "table_name string, column_name string, check_name string, key string"
+
+
+def broken_constraints(dim: DataFrame, facts: DataFrame, start: int = 0) -> DataFrame:
+    """Each violation of the star schema's constraints, with its table, column and key.
+
+    ``required``: columns that are never null; ``unique``: surrogate keys, those of facts also being greater than ``start``;
+    ``reference``: every bike version that a fact names exists.
+    """
+    missing = F.explode(F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED])))
+
+    def violation(rows: DataFrame, table: str, column, check: str, key: str) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), column.alias("column_name"), F.lit(check).alias("check_name"), F.col(key).cast("string").alias("key"))
+
+    repeated = [
+        violation(audit.duplicate_keys(rows, "surrogateId", "unique"), table, F.lit("surrogateId"), "unique", "value")
+        for table, rows in (("dim", dim), ("facts", facts))
+    ]
+    orphans = audit.missing_parents(facts, F.col("bike_sk"), dim, F.col("surrogateId"))
+    return audit.union_all([
+        violation(dim, "dim", missing, "required", "surrogateId"),
+        *repeated,
+        violation(facts.filter(F.col("surrogateId") <= start), "facts", F.lit("surrogateId"), "unique", "surrogateId"),
+        violation(orphans, "facts", F.lit("bike_sk"), "reference", "surrogateId"),
+    ])
+
 
 def snapshots(dim: DataFrame, batch_ids: list[int], clock) -> DataFrame:
     """The dimension as it stood after each of ``batch_ids``, tagged with ``batch_id``."""

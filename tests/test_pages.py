@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 import bike_model as M
 from table_helpers import table_dir
 from starload.plans import extraction
+from starload.plans.bikes import LoadTimes
+from starload.plans.warehouse import Warehouse
 from starload.sources import pages
+from starload.sources.listing import PageFailed
 
 T = dt.datetime(2026, 9, 1, 10)
 
@@ -76,19 +79,41 @@ def test_paged_source_reads_each_page_once(spark, tmp_path):
         (1, 1, True, '{"bikes": [{"id": 1}]}\n'), (1, 2, True, "ünïcode\r\n"), (1, 3, False, None)]
 
 
-def test_extraction_ends_only_at_an_empty_page(spark, tmp_path):
-    # Made-up listing: page 2 is broken, pages 3 and 4 are missing at first, page 6 is the end.
+def test_extraction_lands_every_page_or_fails(spark, tmp_path):
+    # Made-up listing: page 2 is broken and page 3 missing at first, page 5 is the end.
     def put(page, body):
         (tmp_path / f"r1p{page}.json").write_text(body)
 
-    for page, body in [(1, '{"bikes": [{"id": 1}]}'), (2, "<html>"), (5, '{"bikes": [{"id": 5}]}'), (6, '{"bikes": []}')]:
+    for page, body in [(1, '{"bikes": [{"id": 1}]}'), (2, "<html>"), (4, '{"bikes": [{"id": 4}]}'), (5, '{"bikes": []}')]:
         put(page, body)
     template = "file://" + str(tmp_path) + "/r{run_id}p{page}.json"
-    with pytest.raises(RuntimeError, match="pages 3 to 4 of runs"):
-        extraction.extract_and_land(spark, template, [1], str(tmp_path / "outage"), pages_at_once=2)
-    put(4, '{"bikes": [{"id": 4}]}')
-    got = extraction.extract_and_land(spark, template, [1], str(tmp_path / "whole"), pages_at_once=2).collect()
-    assert sorted((r["page"], r["records"]) for r in got) == [(1, 1), (2, 0), (3, 0), (4, 1), (5, 1), (6, 0)]
+    options = {"first_wave": 2, "attempts": 2, "pause": 0}
+    with pytest.raises(PageFailed, match=r"\(1, 2\)"):
+        extraction.extract_and_land(spark, template, [1], str(tmp_path / "lake"), **options)
+    put(2, '{"bikes": [{"id": 2}, 5]}')
+    put(3, '{"bikes": [{"id": 3}]}')
+    got = extraction.extract_and_land(spark, template, [1], str(tmp_path / "lake"), **options).filter("accepted").collect()
+    assert sorted((r["page"], r["records"]) for r in got) == [(1, 1), (2, 2), (3, 1), (4, 1)]
+    assert extraction.read_landed_pages(spark, str(tmp_path / "lake/landed")).count() == 5
+
+
+def test_page_files_load_into_a_warehouse(spark, tmp_path):
+    responses = _responses(spark)
+    for page_id, text in [(1, '[\n{"id": 1,\n"stolen": true},\n{"id": "2"}]'), (2, '[{"id": 2, "serial": "x"}, 5]'), (7, '[{"id": 1}')]:
+        (tmp_path / f"files/page_id={page_id}").mkdir(parents=True)
+        (tmp_path / f"files/page_id={page_id}/part-0.txt").write_text(text)
+    wh = Warehouse(str(tmp_path / "warehouse"), LoadTimes(), feed=extraction.PAGES)
+    assert len(extraction.load_page_files(wh, str(tmp_path / "files"), responses)) == 1
+    facts = wh.facts(spark).orderBy("surrogateId").select("page_id", "url", "element", "bikeid", "fact", "bike_sk").collect()
+    assert [tuple(r) for r in facts] == [
+        (1, "https://api.example/search?page=1", 1, 1, "stolen", 1), (1, "https://api.example/search?page=1", 2, 2, "found", 2),
+        (2, "https://api.example/search?page=2", 1, 2, "found", 2),
+    ]
+    reasons = {r["page_id"]: r["reason"] for r in wh.quarantine(spark).collect()}
+    assert reasons == {3: "http_status", 4: "no_bikes_array", 5: "unparsable", 6: "unparsable", 7: "unparsable", 8: "repeated_key", 9: "http_status"}
+    assert [r[0] for r in wh.stage(spark).select("url").distinct().orderBy("url").collect()] == [f"https://api.example/search?page={p}" for p in (1, 2)]
+    assert extraction.load_page_files(wh, str(tmp_path / "files"), responses) == []
+    assert wh.facts(spark).count() == 3
 
 
 # ----- against a brute-force reading of the stored responses ---------------------------------

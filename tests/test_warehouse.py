@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_helpers import table_dir
-from starload.plans.bikes import FEED_CLOCK
-from starload.plans.warehouse import BatchOrderError, LoadInterrupted, Warehouse
+from starload.plans.bikes import FEED_CLOCK, RunStarts
+from starload.plans.warehouse import BatchOrderError, ConstraintError, LoadInterrupted, Warehouse
 from starload.sources.tables import read_table
 
 
@@ -64,3 +64,43 @@ def test_pending_after_marking_half(spark, lines, tmp_path):
     assert pending == {b for b in staged if b > 6}
     marks = {r["batch_id"]: r["ingested_at"] for r in wh.stage(spark).select("batch_id", "ingested_at").distinct().collect()}
     assert all((marks[b] == FEED_CLOCK.ts_of(b)) if b <= 6 else marks[b] is None for b in marks)
+
+
+#: Made-up faults in what a load writes: the table, what happens to its rows, and the violations that must be found.
+FAULTS = {
+    "required": ("dim", lambda rows: rows.withColumn("entryHash", F.when(F.col("surrogateId") != 1, F.col("entryHash"))), ("dim", "entryHash", "1")),
+    "unique": ("facts", lambda rows: rows.unionByName(rows.filter("surrogateId = 2")), ("facts", "surrogateId", "2")),
+    "reference": ("facts", lambda rows: rows.withColumn("bike_sk", F.when(F.col("surrogateId") == 3, -1).otherwise(F.col("bike_sk"))), ("facts", "bike_sk", "3")),
+}
+
+
+@pytest.mark.parametrize("check", FAULTS)
+def test_a_run_that_breaks_a_constraint_is_held_back_whole(spark, lines, tmp_path, monkeypatch, check):
+    faulty, spoil, violation = FAULTS[check]
+    write = Warehouse._replace
+    monkeypatch.setattr(Warehouse, "_replace", lambda self, rows, table, *rest: write(self, spoil(rows) if table == faulty else rows, table, *rest))
+    wh = Warehouse(str(tmp_path), FEED_CLOCK)
+    with pytest.raises(ConstraintError) as caught:
+        wh.load(lines, batches=[1, 2])
+    assert caught.value.checks == [check]
+    assert [tuple(r) for r in wh.violations(spark).select("table_name", "column_name", "key").collect()] == [violation]
+    assert wh.logged_batches(spark) == set() and wh.dimension(spark) is None and wh.facts(spark).count() == 0
+    monkeypatch.undo()
+    assert wh.load(lines, batches=[1, 2]) == [1, 2]
+    assert wh.facts(spark).count() == wh.stage(spark).count() > 3
+
+
+def test_a_repeated_run_keeps_its_start(spark, lines, tmp_path):
+    starts = RunStarts(spark, f"{tmp_path}/starts")
+    wh = Warehouse(f"{tmp_path}/warehouse", starts)
+    first = starts.start(1)
+    with pytest.raises(LoadInterrupted):
+        wh.load(lines, batches=[1], stop_after="facts")
+    wh.clock = RunStarts(spark, f"{tmp_path}/starts")  # as a new process would read them
+    assert wh.clock.start(1) == first
+    wh.load(lines, batches=[1])
+    second = wh.clock.start(2)
+    wh.load(lines, batches=[2])
+    assert second > first
+    assert {r[0] for r in wh.dimension(spark).select("valid_from").distinct().collect()} == {first, second}
+    assert {tuple(r) for r in wh.stage(spark).select("batch_id", "copied_at").distinct().collect()} == {(1, first), (2, second)}
