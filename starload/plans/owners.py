@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.operators import scd2
 from starload.operators.scd2 import OWNER_SPEC
+from starload.sources.refreshed import RefreshedTable
 
 EXTRACT_COLUMNS = ["sugid", "snapshot_date", "id", "name", "postcode"]
 # Classes of an owner between two consecutive extracts.
@@ -234,11 +235,6 @@ def join_anti_new(spark, folder: str) -> DataFrame:
     return e2.join(d1.select(F.col("userId").alias("id")), "id", "left_anti").select(*EXTRACT_COLUMNS)
 
 
-def refresh_table(extract_rows: DataFrame, path: str) -> None:
-    """Replace the extract table at ``path`` with ``extract_rows``; earlier contents are gone."""
-    extract_rows.write.mode("overwrite").parquet(path)
-
-
 def refresh_in_turn(spark, snapshots: DataFrame, path: str) -> DataFrame:
     """Refresh the extract table with each daily extract in date order; return the table afterwards.
 
@@ -249,10 +245,10 @@ def refresh_in_turn(spark, snapshots: DataFrame, path: str) -> DataFrame:
 
     by_day = work_dir(spark, "extracts-by-day")
     snapshots.write.partitionBy("snapshot_date").parquet(by_day)
-    source = spark.read.parquet(by_day)
+    source, table = spark.read.parquet(by_day), RefreshedTable(spark, path)
     for day in extract_dates(source):
-        refresh_table(source.filter(F.col("snapshot_date") == F.lit(day)).select(*EXTRACT_COLUMNS), path)
-    return spark.read.parquet(path).select(*EXTRACT_COLUMNS)
+        table.refresh(source.filter(F.col("snapshot_date") == F.lit(day)).select(*EXTRACT_COLUMNS))
+    return table.read().select(*EXTRACT_COLUMNS)
 
 
 def table_full_refresh(spark, folder: str) -> DataFrame:
