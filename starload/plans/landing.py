@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions import json as J
 from starload.functions.hashing import fingerprint
 from starload.operators import facts as facts_op
 from starload.operators.keys import with_dense_key
 from starload.plans import reports
 from starload.plans.bikes import FEED_CLOCK, RECORD_ORDER
 from starload.plans.warehouse import STAGE_COLUMNS, Warehouse
-from starload.session import use_utc, work_dir
+from starload.session import materialize, use_utc, work_dir
 from starload.sources import lake, landed
 from starload.sources.tables import read_table
 
@@ -158,6 +159,21 @@ def lake_land_batch(spark: SparkSession, folder: str) -> DataFrame:
     return lake.land_batches(_records(spark, folder), root, work_dir(spark, "lake-scratch"), FEED_CLOCK)
 
 
+def stage_export(spark: SparkSession, files: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Stage a full export of NDJSON files of any size; (records, quarantined lines), read back from ``root``.
+
+    Every line is judged alone: a bad one is set aside with its number, reason and text, and rejects no other. Records keep the number of
+    their line. Many tasks read one file.
+    """
+    classified = materialize(landed.classify_lines(lake.read_file_lines(spark, files)))
+    good = classified.filter(F.col("kind").isin(J.OBJECT, J.ARRAY))
+    records = landed.explode_records(good, keep=["filename", "line_no"]).withColumnRenamed("raw", "record")
+    records.withColumn("id", J.key_field(F.col("record"), "id")).write.parquet(f"{root}/records")
+    bad = classified.filter(F.col("kind").isin(*J.BAD_LINE_REASONS))
+    bad.select("filename", "line_no", F.col("kind").alias("reason"), "line").write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/records"), spark.read.parquet(f"{root}/quarantine")
+
+
 def late_landing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files landed at or after the end of their batch's day, with whole hours late."""
     return reports.late_files(landed_lines(spark, folder), FEED_CLOCK)
