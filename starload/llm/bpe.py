@@ -28,7 +28,7 @@ from starload.sources.tables import read_table
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Characters of a fragment that is remembered at most, and of all remembered ones together.
-LONG_FRAGMENT, CACHED_CHARS = 64, 4_000_000
+LONG_FRAGMENT, CACHED_CHARS = 64, 10_000_000
 
 #: First bytes of characters that are never white space; the white space of U+3000 begins like others and is told apart by its second byte.
 INKED = np.isin(np.arange(256), [b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2)])
