@@ -19,6 +19,7 @@ from starload.operators import audit
 from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.operators.calendar import in_calendar
+from starload.operators.nearby import others_nearby
 from starload.plans import bikes, reports
 from starload.plans.bikes import FEED_CLOCK
 from starload.plans.landing import landed_lines
@@ -111,8 +112,8 @@ def load_pending_on_clock(spark: SparkSession, folder: str) -> DataFrame:
     return wh.dimension(spark)
 
 
-def legacy_takeover_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair the old bike dimension and load every landed batch on top of it; all versions, old and new.
+def _taken_over(spark: SparkSession, folder: str) -> Warehouse:
+    """Repair the old bike dimension and load every landed batch on top of it.
 
     Old versions that start when the new loads have begun are set aside in the warehouse, with the reason.
     """
@@ -124,7 +125,37 @@ def legacy_takeover_load(spark: SparkSession, folder: str) -> DataFrame:
     aside.write.parquet(wh.path("old_versions_set_aside"))
     wh.take_over(audit.repair_history(old.filter(in_time), scd2.BIKE_SPEC))
     wh.load(lines)
-    return wh.dimension(spark)
+    return wh
+
+
+def legacy_takeover_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The old bike dimension, repaired, with every landed batch loaded on top; all versions, old and new."""
+    return _taken_over(spark, folder).dimension(spark)
+
+
+def legacy_star_takeover(spark: SparkSession, folder: str) -> DataFrame:
+    """Old and new theft facts in one table, each tied to its bike's version in the taken-over dimension.
+
+    An old fact gets the version that was active before the first landed batch, else the bike's first one from a landed batch. New facts
+    are numbered after the old ones. The facts are kept in the warehouse beside their dimension, and those whose bike has no version
+    or whose date has no calendar row are listed there too.
+    """
+    wh = _taken_over(spark, folder)
+    dim, old = wh.dimension(spark), read_table(spark, folder, "theft_events")
+    greatest = old.agg(F.max("surrogateId")).first()[0] or 0
+    # Versions that were closed before the first landed batch can no longer be meant.
+    first = dim.filter(F.col("valid_to") >= timestamp_literal(FEED_CLOCK.ts_of(1))).groupBy("id").agg(
+        F.min_by("surrogateId", "valid_from").alias("bike_sk")
+    )
+    # Facts without a bike get keys of their own, so that they do not all meet in one task.
+    key = F.coalesce(F.col("bikeid").cast("string"), F.concat(F.lit("none "), F.col("surrogateId")))
+    tied = old.withColumn("id", key).join(first, "id", "left").withColumn("batch_id", F.lit(None).cast("long"))
+    new = wh.facts(spark).withColumn("surrogateId", F.col("surrogateId") + greatest)
+    tied.select(*facts_op.FACT_COLUMNS).unionByName(new).write.parquet(wh.path("all_facts"))
+    facts = spark.read.parquet(wh.path("all_facts"))
+    problem = F.when(F.col("bike_sk").isNull(), "no_version").when(~in_calendar(F.col("date")), "outside_calendar")
+    facts.withColumn("problem", problem).filter("problem is not null").write.parquet(wh.path("facts_without_parents"))
+    return facts
 
 
 def stage_mark_ingested(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,6 +263,22 @@ def theft_reports_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_reports(_keyed_events(spark, folder))
 
 
+def near_repeat_thefts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per theft with a known place: how many other bikes were stolen within a kilometre in the week before."""
+    records = landed.typed_fields(landed.records(landed_lines(spark, folder))).withColumn("batch_ts", FEED_CLOCK.ts())
+    place = F.try_variant_get("raw", "$.stolen_coordinates", "array<variant>")
+    numeric = F.forall(place, lambda x: F.regexp_like(F.schema_of_variant(x), F.lit("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")))
+    number = [F.when((F.size(place) == 2) & numeric, F.try_variant_get(F.get(place, F.lit(i)), "$", "double")) for i in (0, 1)]
+    placed = records.withColumns({"latitude": number[0], "longitude": number[1]}).drop("raw", "url")
+    facts = materialize(facts_op.event_facts(placed, bikes.RECORD_ORDER, keep=("latitude", "longitude")))
+    thefts = facts.filter(
+        (F.col("fact") == facts_op.STOLEN) & F.col("bikeid").isNotNull() & F.col("date").isNotNull()
+        & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    )
+    found = others_nearby(thefts, "surrogateId", "bikeid", "date", "latitude", "longitude", reach_km=1.0, days=7)
+    return thefts.select("surrogateId", "bikeid", "date").join(found.withColumnRenamed("key", "surrogateId"), "surrogateId")
+
+
 def thefts_by_manufacturer_week(spark: SparkSession, folder: str) -> DataFrame:
     """Stolen and found reports per manufacturer, year and week, over the star schema."""
     _, dim, facts = _star(spark, folder)
