@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from corpus_rows import empty, frame, odd_texts
@@ -62,3 +65,39 @@ def test_rare_languages_are_learnt_from_a_small_sample(spark):
     texts = [sentence(langs[i % 2], i + 9_000) for i in range(100)]
     got = identify_languages(frame(spark, texts, langs=langs), model).collect()
     assert sum(r["lang_pred"] == r["lang"] for r in got) >= 95
+
+
+def plain_model(texts: list[tuple[str, str]]):
+    """Counts of words and of letter groups by language, with half a count added to each, as log frequencies."""
+    tables = []
+    for groups in (False, True):
+        counts = {}
+        for lang, text in texts:
+            for word in re.findall("[a-z]+", text):
+                marked = f"^{word}$"
+                parts = [marked[i : i + n] for n in range(1, 5) for i in range(len(marked) - n + 1)] if groups else [word]
+                for part in parts:
+                    counts.setdefault(part, Counter())[lang] += 1
+        total = {x: sum(c[x] + 0.5 for c in counts.values()) for x in ENDINGS}
+        tables.append({part: {x: math.log((c[x] + 0.5) / total[x]) for x in ENDINGS} for part, c in counts.items()})
+    return tables
+
+
+def test_scores_equal_those_of_plain_counting(spark):
+    langs = list(ENDINGS)
+    taught = [(langs[i % 3], sentence(langs[i % 3], i)) for i in range(90)]
+    words, groups = plain_model(taught)
+    model = fit_languages(frame(spark, [t for _, t in taught], langs=langs), max_entries=10**6)
+    texts = [f"{sentence(langs[i % 3], i + 500)} {sentence(langs[i % 2], i + 900)[:9]} qqzx" for i in range(80)]
+    for r in identify_languages(frame(spark, texts), model).collect():
+        score = dict.fromkeys(langs, 0.0)
+        for word in re.findall("[a-z]+", r["text"]):
+            found = [words[word]] if word in words else []
+            for n in range(4, 0, -1):
+                marked = f"^{word}$"
+                found = found or [groups[g] for i in range(len(marked) - n + 1) if (g := marked[i : i + n]) in groups]
+            for x in langs:
+                score[x] += sum(f[x] for f in found) / len(found)
+        best = max(score, key=score.get)
+        assert r["lang_pred"] == best
+        assert r["score"] == pytest.approx(1 / sum(math.exp(s - score[best]) for s in score.values()))

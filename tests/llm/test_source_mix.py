@@ -1,8 +1,12 @@
+import math
+from collections import Counter
+
 import pytest
 from corpus_rows import empty, frame, odd_texts, prose
 from pyspark.sql import functions as F
 
 from starload.llm.source_mix import mix_sources
+from starload.llm.text import unit_hash
 
 
 def share_of(mixed, source) -> float:
@@ -48,3 +52,30 @@ def test_order_mixes_sources(spark):
 
 def test_no_rows(spark):
     assert mix_sources(empty(spark)).collect() == []
+
+
+def poisson_count(mean: float, drawn: float) -> int:
+    """How many times a document occurs: the smallest count whose cumulative probability exceeds the drawn number."""
+    count, term = 0, math.exp(-mean)
+    total = term
+    while total <= drawn:
+        count += 1
+        term *= mean / count
+        total += term
+    return count
+
+
+def test_copies_equal_an_inverted_distribution_document_by_document(spark):
+    texts = [*odd_texts(), *[prose(i, 5 + i % 60) for i in range(600)]]
+    docs = frame(spark, texts, sources=("a", "b", "b", None, "c"))
+    shares = {"a": 1.0, "b": 0.5, "c": 3.0}
+    got = Counter(r["doc_id"] for r in mix_sources(docs, spark.createDataFrame(list(shares.items()), "source string, weight double"), seed=5).collect())
+
+    size = Counter()
+    rows = docs.select("doc_id", "source", "text", unit_hash(5, F.col("doc_id"), F.xxhash64("text")).alias("drawn")).collect()
+    for r in rows:
+        size[r["source"]] += len((r["text"] or "").encode()) + 1
+    for r in rows:
+        mean = shares.get(r["source"], 0.0) / sum(shares.values()) * sum(size.values()) / size[r["source"]]
+        assert got[r["doc_id"]] == poisson_count(mean, r["drawn"]), r["doc_id"]
+    assert max(got.values()) > 3
