@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import timestamp_literal
 from starload.functions.hashing import fingerprint
 from starload.operators.keys import with_dense_key
+from starload.session import materialize
 
 # End of an open version's period, as the warehouse has always written it.
 OPEN_END = dt.datetime(9999, 2, 20, 0, 0, 0)
@@ -197,6 +198,7 @@ def backfill(
     ts_col: str,
     base: DataFrame | None = None,
     keys_after: int = 0,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """History of many batches at once, equal to applying them one by one in ``batch_col`` order.
 
@@ -207,6 +209,9 @@ def backfill(
     ends where the next begins (``lead``). A key has at most one row per
     batch in the window, so no group grows with the data volume. New surrogate
     keys are greater than ``keys_after`` and than those of ``base``.
+
+    ``earlier`` is another history of the same batches, such as one with fewer tracked attributes. A version whose
+    key and start it has too keeps the surrogate key from there, and new surrogate keys follow its greatest.
     """
     latest = latest_per_key(batches, spec, group=[batch_col, ts_col])
     key = spec.dim_key
@@ -236,10 +241,16 @@ def backfill(
         "valid_to": F.coalesce(F.col("_next"), open_end()),
         "isActive": F.col("_next").isNull(),
     })
-    added = with_dense_key(
-        periods.filter(F.col("_batch").isNotNull()).drop(spec.surrogate),
-        spec.surrogate, [F.col("_batch"), _order_by_key(key)], start=start,
-    ).select(*spec.columns)
+    opened = periods.filter(F.col("_batch").isNotNull()).drop(spec.surrogate)
+    kept_keys = None
+    if earlier is not None:
+        start = max(start, _max_key(earlier, spec))
+        matched = materialize(opened.join(earlier.select(key, "valid_from", spec.surrogate), [key, "valid_from"], "left"))
+        kept_keys = matched.filter(F.col(spec.surrogate).isNotNull()).select(*spec.columns)
+        opened = matched.filter(F.col(spec.surrogate).isNull()).drop(spec.surrogate)
+    added = with_dense_key(opened, spec.surrogate, [F.col("_batch"), _order_by_key(key)], start=start).select(*spec.columns)
+    if kept_keys is not None:
+        added = kept_keys.unionByName(added)
     if base is None:
         return added
     carried = periods.filter(F.col("_batch").isNull()).select(*spec.columns)

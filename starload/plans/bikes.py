@@ -127,10 +127,14 @@ def typed_records(lines: DataFrame, clock: BatchClock) -> DataFrame:
 
 
 def dimension(typed: DataFrame, base: DataFrame | None = None, keys_after: int = 0,
-              order: tuple[str, ...] = scd2.BIKE_SPEC.order_by) -> DataFrame:
-    """Type-2 bike dimension over all batches of ``typed`` (optionally on top of ``base``); ``order`` is that of a batch's records."""
-    spec = replace(scd2.BIKE_SPEC, order_by=order)
-    return scd2.backfill(typed, spec, "batch_id", "batch_ts", base=base, keys_after=keys_after)
+              order: tuple[str, ...] = scd2.BIKE_SPEC.order_by, spec: scd2.Scd2Spec = scd2.BIKE_SPEC,
+              earlier: DataFrame | None = None) -> DataFrame:
+    """Type-2 bike dimension over all batches of ``typed`` (optionally on top of ``base``); ``order`` is that of a batch's records.
+
+    Versions that ``earlier`` has too keep their keys from there.
+    """
+    spec = replace(spec, order_by=order)
+    return scd2.backfill(typed, spec, "batch_id", "batch_ts", base=base, keys_after=keys_after, earlier=earlier)
 
 
 def facts(typed: DataFrame, dim: DataFrame, start: int = 0, order: tuple[str, ...] = scd2.BIKE_SPEC.order_by,

@@ -112,6 +112,11 @@ def load_pending_on_clock(spark: SparkSession, folder: str) -> DataFrame:
     return wh.dimension(spark)
 
 
+def dim_track_new_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded bike dimension, restated so that a change of model year or frame colours opens a version too."""
+    return _loaded(spark, folder, "attributes").track(spark, "year", "frame_colors").dimension(spark)
+
+
 def _taken_over(spark: SparkSession, folder: str) -> Warehouse:
     """Repair the old bike dimension and load every landed batch on top of it.
 

@@ -22,6 +22,9 @@ A file may arrive after its batch was applied. :meth:`Warehouse.apply_pending`
 then restates that batch and all later ones under a new run, which takes the
 place of the old one once it is logged.
 
+:meth:`Warehouse.track` adds attributes to those that open a new bike version. It restates all
+batches in the same way, so that readers change to the new dimension and its facts together.
+
 Spark's Parquet tables have no UPDATE: the processing mark of a staged row
 is not written into the stage but read from the load log, which only grows.
 A batch with no accepted record, or no bad line, still writes a row of nulls
@@ -33,7 +36,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,23 +64,21 @@ class Feed:
     staged: tuple[str, ...]
     kept: tuple[str, ...] = ()
 
-    def tables(self) -> dict[str, tuple[str, str]]:
-        """Per table: its columns and the one that is never null in a real row."""
+    def tables(self, tracked: tuple[str, ...] = scd2.BIKE_SPEC.tracked) -> dict[str, tuple[str, str]]:
+        """Per table: its columns and the one that is never null in a real row. ``tracked`` are the dimension's attributes."""
         stage = f"raw variant, {self.lineage}, copied_at timestamp_ntz, ingested_at timestamp_ntz, url string, batch_id bigint, source string"
         known = dict(column.split() for column in f"{self.lineage}, url string".split(", "))
         kept = "".join(f"{name} {known[name]}, " for name in self.kept)
+        attributes = "".join(f"{name} string, " for name in tracked)
         return {
             "stage": (stage, self.lineage.split()[0]),
             "quarantine": (f"{self.rejected}, batch_id bigint, source string", self.rejected.split()[0]),
-            "dim": (DIM_SCHEMA, "surrogateId"),
+            "dim": (f"surrogateId bigint, id string, {attributes}{PERIOD_SCHEMA}", "surrogateId"),
             "facts": (f"surrogateId bigint, bikeid bigint, date date, fact string, location string, bike_sk bigint, {kept}batch_id bigint, run bigint", "surrogateId"),
         }
 
 
-DIM_SCHEMA = (
-    "surrogateId bigint, id string, description string, frame_model string, manufacturer_name string, serial string, "
-    "valid_from timestamp_ntz, valid_to timestamp_ntz, isActive boolean, entryHash string, batch_id bigint, run bigint"
-)
+PERIOD_SCHEMA = "valid_from timestamp_ntz, valid_to timestamp_ntz, isActive boolean, entryHash string, batch_id bigint, run bigint"
 STAGE_COLUMNS = ["raw", "filename", "copied_at", "ingested_at", "url", "batch_id", "line_no", "element"]
 LINES = Feed(
     lineage="filename string, line_no int, element int, landed_at timestamp_ntz",
@@ -114,12 +115,13 @@ class ConstraintError(ValueError):
 
 @dataclass
 class Warehouse:
-    """Paths of one warehouse, the clock that dates its batches, the greatest key that new bike versions may not use, and its kind of input."""
+    """Paths of one warehouse, the clock that dates its batches, the greatest key that new bike versions may not use, its kind of input, and its bike dimension."""
 
     root: str
     clock: bikes.BatchClock | bikes.DailyRuns | bikes.LoadTimes | bikes.RunStarts
     keys_after: int = 0
     feed: Feed = LINES
+    spec: scd2.Scd2Spec = scd2.BIKE_SPEC
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -144,7 +146,7 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """All rows of a batch-partitioned table, those of unlogged and replaced runs included."""
-        schema, never_null = self.feed.tables()[table]
+        schema, never_null = self.feed.tables(self.spec.tracked)[table]
         if not self._exists(spark, table):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.path(table)).filter(F.col(never_null).isNotNull())
@@ -189,7 +191,7 @@ class Warehouse:
             return None
         last = max(logged, key=lambda r: r["batch_id"])
         snap = self.read(spark, "dim").filter((F.col("batch_id") == last["batch_id"]) & (F.col("run") == last["run"]))
-        return snap.select(*scd2.BIKE_SPEC.columns)
+        return snap.select(*self.spec.columns)
 
     # ----- writers ----------------------------------------------------------------------
 
@@ -321,25 +323,42 @@ class Warehouse:
             self._apply(spark, todo, stop_after)
         return todo
 
-    def _apply(self, spark, todo: list[int], stop_after: str | None) -> None:
-        """Apply all of ``todo`` on top of the last logged batch before it."""
+    def track(self, spark: SparkSession, *attributes: str, stop_after: str | None = None) -> Warehouse:
+        """Track more text attributes of the staged records, back to the first batch; the warehouse to read and load from now on.
+
+        All logged batches are restated as one run. Versions that the dimension has already keep their keys; a change of
+        a new attribute alone opens versions with keys after those. Of a dimension taken over from another loader, the
+        new attributes are null. Loads by a warehouse that tracks fewer attributes must have ended before. Tracking the same
+        attributes again gives the same rows.
+        """
+        tracked = tuple(dict.fromkeys([*self.spec.tracked, *attributes]))
+        wider = replace(self, spec=replace(self.spec, tracked=tracked))
+        staged, logged = self.staged_sources(spark), self.logged_batches(spark)
+        if todo := [b for b in staged if b in logged]:
+            wider._apply(spark, todo, stop_after, earlier=self.dimension(spark))
+        return wider
+
+    def _apply(self, spark, todo: list[int], stop_after: str | None, earlier: DataFrame | None = None) -> None:
+        """Apply all of ``todo`` on top of the last logged batch before it. Versions that the dimension ``earlier`` has keep their keys."""
         clock, logged = self.clock, self.log(spark).collect()  # one small row per batch
         run = max([r["run"] for r in logged], default=0) + 1
-        earlier = [r for r in logged if r["batch_id"] < todo[0]]
+        before = [r for r in logged if r["batch_id"] < todo[0]]
         batches = spark.createDataFrame([(b,) for b in todo], "batch_id bigint")
         # Work from the durable stage, not from the raw lines. Raw documents go no further.
         staged = self.read(spark, "stage").filter(F.col("batch_id").isin(todo))
         unused = {"raw", "url", "copied_at", "ingested_at", "source"} - set(self.feed.kept)
-        typed = landed.typed_fields(staged).drop(*unused)
+        typed = landed.typed_fields(staged, more=self.spec.tracked).drop(*unused)
         typed = materialize(typed.withColumn("batch_ts", clock.ts()))
 
-        base = self._snapshot(spark, earlier)
-        dim = materialize(bikes.dimension(typed, base=base, keys_after=self.keys_after, order=self.feed.order))
-        self._replace(snapshots(dim, todo, clock), "dim", batches, "run", run)
+        base = self._snapshot(spark, before)
+        if base is not None and self.spec.tracked != scd2.BIKE_SPEC.tracked:
+            base = scd2.with_hash(base, self.spec)  # a dimension that was taken over lacks the added attributes
+        dim = materialize(bikes.dimension(typed, base=base, keys_after=self.keys_after, order=self.feed.order, spec=self.spec, earlier=earlier))
+        self._replace(snapshots(dim, todo, clock, self.spec), "dim", batches, "run", run)
         if stop_after == "dim":
             raise LoadInterrupted("stopped after the dimension snapshots")
 
-        start = max([r["max_fact_sk"] or 0 for r in earlier], default=0)
+        start = max([r["max_fact_sk"] or 0 for r in before], default=0)
         self._replace(bikes.facts(typed, dim, start=start, order=self.feed.order, keep=self.feed.kept), "facts", batches, "run", run)
         if stop_after == "facts":
             raise LoadInterrupted("stopped after the facts")
@@ -388,7 +407,7 @@ def broken_constraints(dim: DataFrame, facts: DataFrame, start: int = 0) -> Data
     ])
 
 
-def snapshots(dim: DataFrame, batch_ids: list[int], clock) -> DataFrame:
+def snapshots(dim: DataFrame, batch_ids: list[int], clock, spec: scd2.Scd2Spec = scd2.BIKE_SPEC) -> DataFrame:
     """The dimension as it stood after each of ``batch_ids``, tagged with ``batch_id``."""
     points = [(b, clock.ts_of(b)) for b in batch_ids]
-    return scd2.snapshots_at(dim, scd2.BIKE_SPEC, points, "batch_id", "bigint")
+    return scd2.snapshots_at(dim, spec, points, "batch_id", "bigint")

@@ -93,11 +93,11 @@ def records(lines: DataFrame) -> DataFrame:
     return explode_records(good.filter(F.col("kind").isin(J.OBJECT, J.ARRAY)))
 
 
-def typed_fields(records_df: DataFrame, record: str = "raw") -> DataFrame:
-    """Add the typed fields the loader uses: id, text attributes, stolen, date_stolen."""
+def typed_fields(records_df: DataFrame, record: str = "raw", more: tuple[str, ...] = ()) -> DataFrame:
+    """Add the typed fields the loader uses: id, text attributes and ``more`` of them, stolen, date_stolen."""
     raw = F.col(record)
     cols = {"id": J.key_field(raw, "id")}
-    for name in TEXT_FIELDS:
+    for name in dict.fromkeys([*TEXT_FIELDS, *more]):
         cols[name] = J.text_field(raw, name)
     cols["stolen"] = J.flag_field(raw, "stolen")
     cols["date_stolen"] = J.number_field(raw, "date_stolen")
