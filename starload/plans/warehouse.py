@@ -45,7 +45,7 @@ from starload.operators import audit, calendar
 from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.plans import bikes
-from starload.session import materialize
+from starload.session import materialize, path_exists
 from starload.sources import landed
 
 
@@ -127,10 +127,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def _exists(self, spark: SparkSession, table: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(spark, self.path(table))
 
     # ----- readers ----------------------------------------------------------------------
 

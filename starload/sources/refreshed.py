@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.session import path_exists
+
 SLOTS = ("even", "odd")
 
 
@@ -21,8 +23,7 @@ class RefreshedTable:
 
     def _refreshes(self) -> int:
         """How many refreshes have finished."""
-        log = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/refreshes")
-        if not log.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+        if not path_exists(self.spark, f"{self.path}/refreshes"):
             return 0
         return self.spark.read.schema("refresh int").parquet(f"{self.path}/refreshes").agg(F.max("refresh")).first()[0] or 0
 
