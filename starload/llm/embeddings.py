@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.graph import connected_components
+from starload.llm.lookup import look_up
 from starload.llm.simhash import unite
 from starload.llm.text import BATCH_ROWS
 from starload.session import materialize
@@ -153,7 +154,7 @@ def similar_vectors(
 
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     names = groups.join(rows.select("node", "vec_id"), "node").groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    groups = groups.join(names, "component").select("node", "component_id")
+    groups = look_up(groups, names, "component").select("node", "component_id")
     counts = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     component = F.coalesce("component_id", "vec_id")
     return (

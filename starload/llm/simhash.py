@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.llm.graph import connected_components
+from starload.llm.lookup import look_up
 from starload.llm.text import BATCH_ROWS, add_columns
 from starload.session import materialize
 from starload.sources.tables import read_table
@@ -209,12 +210,12 @@ def near_duplicates(
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
     groups = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_distance))
     named = groups.join(distinct, groups["node"] == distinct["fingerprint"]).groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = groups.join(named, "component").select(F.col("node").alias("fingerprint"), "component_id")
+    named = look_up(groups, named, "component").select(F.col("node").alias("fingerprint"), "component_id")
     named = materialize(
         distinct.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "smallest").alias("component_id"))
     )
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(named, "fingerprint").select("doc_id", in_hex.alias("fingerprint"), "component_id")
+    return look_up(prints, named, "fingerprint").select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def near_copies(spark, folder: str) -> DataFrame:
