@@ -122,8 +122,7 @@ class RunStarts:
 
 def typed_records(lines: DataFrame, clock: BatchClock) -> DataFrame:
     """Accepted, de-duplicated records with typed fields and their batch time."""
-    typed = landed.typed_fields(landed.records(lines)).withColumn("batch_ts", clock.ts())
-    return typed.drop("raw", "url")
+    return landed.typed_records(lines).withColumn("batch_ts", clock.ts())
 
 
 def dimension(typed: DataFrame, base: DataFrame | None = None, keys_after: int = 0,

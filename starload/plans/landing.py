@@ -38,7 +38,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.typed_fields(_records(spark, folder))
+    return landed.typed_records(landed_lines(spark, folder))
 
 
 def staged_rows(lines: DataFrame) -> DataFrame:

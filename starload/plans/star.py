@@ -39,8 +39,8 @@ FEED_FIRST_DAY = dt.date(2026, 9, 1)
 
 
 def _star(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(typed records, dimension, facts), with records and dimension checkpointed."""
-    typed = materialize(bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK))
+    """(typed records, dimension, facts), both checkpointed."""
+    typed = bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK)
     dim = materialize(bikes.dimension(typed))
     return typed, dim, bikes.facts(typed, dim)
 
@@ -59,7 +59,7 @@ def _keyed_events(spark: SparkSession, folder: str) -> DataFrame:
     Each staged record is one fact and keeps its dense ``surrogateId``; skipping the
     dimension build and the version join saves two shuffles over the records.
     """
-    typed = materialize(bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK))
+    typed = bikes.typed_records(landed_lines(spark, folder), FEED_CLOCK)
     keyed = facts_op.event_facts(typed, bikes.RECORD_ORDER)
     return keyed.select(*[c for c in facts_op.FACT_COLUMNS if c != "bike_sk"])
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import json as J
+from starload.session import materialize
 
 LINE_KEY = ["filename", "line_no"]
 RECORD_KEY = ["filename", "line_no", "element"]
@@ -104,6 +105,22 @@ def typed_fields(records_df: DataFrame, record: str = "raw", more: tuple[str, ..
     return records_df.withColumns(cols)
 
 
+def typed_records(lines: DataFrame) -> DataFrame:
+    """Records of accepted files with their typed fields, copies removed; equals ``typed_fields(records(lines))`` without the documents.
+
+    Each line is parsed once. Its typed fields, which are much smaller, are written down with a mark for bad lines; then the
+    records of rejected files are left out by file name.
+    """
+    is_record = F.col("kind").isin(J.OBJECT, J.ARRAY)
+    found = F.when(is_record, J.elements(F.col("parsed"), F.col("kind"))).when(_is_bad(), F.array(F.lit(None).cast("variant")))
+    exploded = classify_lines(lines).select(
+        "batch_id", *LINE_KEY, "landed_at", _is_bad().alias("bad"), F.posexplode(found).alias("pos", "raw")
+    ).withColumn("element", (F.col("pos") + 1).cast("int"))
+    typed = materialize(typed_fields(exploded).drop("raw", "pos").dropDuplicates(RECORD_KEY))
+    rejected = typed.filter("bad").select("filename").distinct()
+    return typed.filter("not bad").drop("bad").join(rejected, "filename", "left_anti")
+
+
 def file_counts(lines: DataFrame) -> DataFrame:
     """Per distinct file: batch_id, lines, blank, invalid, accepted and records it yields.
 

@@ -87,3 +87,17 @@ def test_epoch_dates(spark):
     df = spark.createDataFrame([(0,), (-1,), (1700000000,), (253402300800,), (None,)], "s bigint")
     got = [r[0] for r in df.select(epoch_seconds_to_date(F.col("s"))).collect()]
     assert got == [dt.date(1970, 1, 1), dt.date(1969, 12, 31), dt.date(2023, 11, 14), None, None]
+
+
+def test_typed_records_equal_typed_fields_of_records(spark):
+    at = dt.datetime(2026, 9, 1)
+    texts = {"good": ['{"id": 1}', " ", '[{"id": 2, "stolen": true}, {"id": "3"}]', "[]"], "bad": ['{"id": 4}', "[1]"], "null": ["null", "[]"], "blank": [""]}
+    lines = spark.createDataFrame(
+        [(1, name, n, at, None, line) for name, content in texts.items() for n, line in enumerate(content, 1)],
+        "batch_id long, filename string, line_no int, landed_at timestamp_ntz, url string, line string",
+    )
+    lines = lines.unionByName(lines)  # landed twice
+    got = landed.typed_records(lines)
+    want = landed.typed_fields(landed.records(lines)).select(got.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert sorted(r["id"] for r in got.collect()) == ["1", "2", "3"]
