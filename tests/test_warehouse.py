@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_helpers import table_dir
+from starload.operators import scd2
 from starload.plans.bikes import FEED_CLOCK, RunStarts
 from starload.plans.warehouse import BatchOrderError, ConstraintError, LoadInterrupted, Warehouse
 from starload.sources.tables import read_table
@@ -104,3 +105,14 @@ def test_a_repeated_run_keeps_its_start(spark, lines, tmp_path):
     assert second > first
     assert {r[0] for r in wh.dimension(spark).select("valid_from").distinct().collect()} == {first, second}
     assert {tuple(r) for r in wh.stage(spark).select("batch_id", "copied_at").distinct().collect()} == {(1, first), (2, second)}
+
+
+def test_a_version_is_written_when_it_opens_and_when_it_closes(spark, lines, clean):
+    """What the dimension takes on disk does not grow with the number of batches; the snapshot after each one can still be read."""
+    dim = clean.dimension(spark)
+    closed = dim.filter("not isActive").count()
+    assert clean.read(spark, "dim").count() == dim.count() + closed and closed
+    at = FEED_CLOCK.ts_of(6)
+    then = dim.filter(F.col("valid_from") <= F.lit(at)).withColumn("isActive", F.col("valid_to") > F.lit(at))
+    want = then.withColumn("valid_to", F.when(F.col("isActive"), scd2.open_end()).otherwise(F.col("valid_to")))
+    assert sorted(map(tuple, clean.dimension(spark, at_batch=6).collect())) == sorted(map(tuple, want.select(dim.columns).collect()))
