@@ -22,6 +22,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from starload.functions import json as J
 
 PAGE_SCHEMA = "run_id bigint, page int, url string, ok boolean, body string"
+# Characters of responses that a task gathers before it hands them to Spark.
+BATCH_CHARS = 4_000_000
 
 
 def page_status(pages: DataFrame) -> DataFrame:
@@ -100,10 +102,25 @@ class PagedApiReader(DataSourceReader):
         return False, None
 
     def read(self, partition):
+        """Record batches that end once their bodies reach :data:`BATCH_CHARS`, so that a task holds few pages at a time."""
+        import pyarrow as pa
+
+        schema = pa.schema([("run_id", pa.int64()), ("page", pa.int32()), ("url", pa.string()), ("ok", pa.bool_()), ("body", pa.string())])
+
+        def batch(rows):
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema=schema)
+
+        rows, chars = [], 0
         for run_id, page in partition.pairs:
             url = self.template.format(run_id=run_id, page=page)
             ok, body = self._fetch(url)
-            yield (run_id, page, url, ok, body)
+            rows.append((run_id, page, url, ok, body))
+            chars += len(url) + len(body or "")
+            if chars >= BATCH_CHARS:
+                yield batch(rows)
+                rows, chars = [], 0
+        if rows:
+            yield batch(rows)
 
 
 class PagedApiSource(DataSource):

@@ -188,3 +188,14 @@ def test_pages_to_dimension_equals_runs_applied_in_order(spark, responses):
             active[key] = v
     expected = sorted(tuple(v.values()) for v in dim)
     assert sorted(tuple(r) for r in extraction.pages_to_dimension(spark, folder).collect()) == expected
+
+
+def test_a_task_hands_over_pages_before_they_pile_up(tmp_path, monkeypatch):
+    for page in range(1, 8):
+        (tmp_path / f"1-{page}").write_text("ä" * 1000, encoding="utf-8")
+    monkeypatch.setattr(pages, "BATCH_CHARS", 2000)
+    reader = pages.PagedApiReader({"url": f"file://{tmp_path}/{{run_id}}-{{page}}", "pages": "1-8", "partitions": "1"})
+    batches = list(reader.read(reader.partitions()[0]))
+    assert [b.num_rows for b in batches] == [2, 2, 2, 2]
+    got = [(r["page"], r["ok"], r["body"]) for b in batches for r in b.to_pylist()]
+    assert got == [(page, page < 8, "ä" * 1000 if page < 8 else None) for page in range(1, 9)]
