@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.session import materialize
+from starload.session import save
 
 
 def with_dense_key(
@@ -37,7 +37,7 @@ def with_dense_key(
         .withColumn("_key_part", F.spark_partition_id())
         .withColumn("_key_pos", F.monotonically_increasing_id())
     )
-    ranged = materialize(ranged)
+    ranged = save(ranged)
     sizes = ranged.groupBy("_key_part").agg(F.count("*").alias("_key_n"), F.min("_key_pos").alias("_key_first"))
     # One row per partition: an unpartitioned running sum over it is cheap.
     running = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import timestamp_literal
 from starload.functions.hashing import fingerprint
 from starload.operators.keys import with_dense_key
-from starload.session import materialize
+from starload.session import save
 
 # End of an open version's period, as the warehouse has always written it.
 OPEN_END = dt.datetime(9999, 2, 20, 0, 0, 0)
@@ -83,18 +83,17 @@ def with_hash(batch: DataFrame, spec: Scd2Spec) -> DataFrame:
 def latest_per_key(batch: DataFrame, spec: Scd2Spec, group: list[str] | None = None) -> DataFrame:
     """One row per key (and per ``group`` columns): the last by ``order_by``, ties by hash.
 
-    Rows with a NULL key are dropped. The choice is a ``max_by`` aggregation,
+    Rows with a NULL key are dropped. The choice is a ``max`` aggregation,
     which combines map-side, so a key carrying a large share of the rows is
     reduced before the shuffle instead of landing in one task.
     """
     group = group or []
     hashed = with_hash(batch, spec).filter(F.col(spec.source_key).isNotNull())
-    payload = [spec.source_key, *spec.tracked, spec.hash_col]
-    ordering = F.struct(*[F.col(c) for c in spec.order_by], F.col(spec.hash_col))
-    picked = hashed.groupBy(*group, spec.source_key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload if c != spec.source_key]), ordering).alias("_last")
-    )
-    return picked.select(*group, spec.source_key, "_last.*")
+    payload = [*spec.tracked, spec.hash_col]
+    # The order comes first and then the hash, so the greatest struct is the last row; each value is carried once.
+    order = [F.col(c).alias(f"_order{i}") for i, c in enumerate(spec.order_by)]
+    picked = hashed.groupBy(*group, spec.source_key).agg(F.max(F.struct(*order, spec.hash_col, *spec.tracked)).alias("_last"))
+    return picked.select(*group, spec.source_key, *[F.col(f"_last.{c}").alias(c) for c in payload])
 
 
 def _version_rows(latest: DataFrame, spec: Scd2Spec, valid_from: Column) -> DataFrame:
@@ -245,7 +244,7 @@ def backfill(
     kept_keys = None
     if earlier is not None:
         start = max(start, _max_key(earlier, spec))
-        matched = materialize(opened.join(earlier.select(key, "valid_from", spec.surrogate), [key, "valid_from"], "left"))
+        matched = save(opened.join(earlier.select(key, "valid_from", spec.surrogate), [key, "valid_from"], "left"))
         kept_keys = matched.filter(F.col(spec.surrogate).isNotNull()).select(*spec.columns)
         opened = matched.filter(F.col(spec.surrogate).isNull()).drop(spec.surrogate)
     added = with_dense_key(opened, spec.surrogate, [F.col("_batch"), _order_by_key(key)], start=start).select(*spec.columns)

@@ -48,7 +48,7 @@ from starload.operators import audit, calendar
 from starload.operators import facts as facts_op
 from starload.operators import scd2
 from starload.plans import bikes
-from starload.session import materialize, path_exists
+from starload.session import path_exists, save
 from starload.sources import landed
 
 
@@ -218,7 +218,14 @@ class Warehouse:
         marked = rows.unionByName(batches.select("batch_id"), allowMissingColumns=True).withColumn(by, F.lit(value))
         # A batch's rows meet in few tasks, hence few files; large batches are split.
         (marked.hint("rebalance", F.col("batch_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", by).parquet(self.path(table)))
+         .option("compression", "zstd").partitionBy("batch_id", by).parquet(self.path(table)))
+
+    def _staged(self, accepted: DataFrame) -> DataFrame:
+        """Stage rows of the records that accepted lines hold."""
+        return landed.explode_records(accepted).select(
+            "raw", "filename", self.clock.ts("batch_id").alias("copied_at"),
+            F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element", "landed_at",
+        )
 
     def stage_classified(self, classified: DataFrame, source: str) -> None:
         """Stage the accepted records of classified lines and quarantine the bad lines.
@@ -228,11 +235,7 @@ class Warehouse:
         so a retried write never duplicates rows. The physical stage also
         keeps ``landed_at``, which orders records inside a batch.
         """
-        records = landed.explode_records(landed.accepted_lines(classified))
-        staged = records.select(
-            "raw", "filename", self.clock.ts("batch_id").alias("copied_at"),
-            F.lit(None).cast("timestamp_ntz").alias("ingested_at"), "url", "batch_id", "line_no", "element", "landed_at",
-        )
+        staged = self._staged(landed.accepted_lines(classified))
         self.stage_records(staged, landed.quarantine(classified), classified.select("batch_id").distinct(), source)
 
     def stage_records(self, staged: DataFrame, rejected: DataFrame, batches: DataFrame, source: str) -> None:
@@ -245,13 +248,15 @@ class Warehouse:
 
         Copies of a landed file count once.
         """
-        if batch_ids is not None:
-            lines = lines.filter(F.col("batch_id").isin(list(batch_ids)))
-        classified = landed.classify_lines(landed.distinct_lines(lines)).persist()
-        try:
-            self.stage_classified(classified, BATCH_SOURCE)
-        finally:
-            classified.unpersist()
+        ours = F.lit(True) if batch_ids is None else F.col("batch_id").isin(list(batch_ids))
+        lines = lines.filter(ours)
+        batches = lines.select("batch_id").distinct()
+        bad = landed.quarantine(landed.classify_lines(lines))
+        self._replace(landed.distinct_lines(bad), "quarantine", batches, "source", BATCH_SOURCE)
+        # Documents are shuffled once, to their batch: rejected files are left out by name before.
+        written = self.read(lines.sparkSession, "quarantine").filter(ours & (F.col("source") == BATCH_SOURCE))
+        good = landed.classify_lines(landed.without_copies(lines.join(written.select("filename").distinct(), "filename", "left_anti")))
+        self._replace(self._staged(landed.valid_lines(good)), "stage", batches, "source", BATCH_SOURCE)
 
     def mark(self, spark: SparkSession, batch_ids: Iterable[int]) -> None:
         """Append a processing mark for each batch not yet marked; earlier marks never change."""
@@ -353,12 +358,12 @@ class Warehouse:
         staged = self.read(spark, "stage").filter(F.col("batch_id").isin(todo))
         unused = {"raw", "url", "copied_at", "ingested_at", "source"} - set(self.feed.kept)
         typed = landed.typed_fields(staged, more=self.spec.tracked).drop(*unused)
-        typed = materialize(typed.withColumn("batch_ts", clock.ts()))
+        typed = save(typed.withColumn("batch_ts", clock.ts()))
 
         # Closed versions never change, so only the active ones take part.
         base = self._snapshot(spark, before)
         known = 0 if base is None else base.agg(F.max("surrogateId")).first()[0] or 0
-        dim = materialize(bikes.dimension(
+        dim = save(bikes.dimension(
             typed, base=None if base is None else scd2.active(base, self.spec), keys_after=max(self.keys_after, known),
             order=self.feed.order, spec=self.spec, earlier=earlier,
         ))
