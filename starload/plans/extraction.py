@@ -20,7 +20,7 @@ from starload.functions import json as J
 from starload.operators import scd2
 from starload.plans.bikes import LoadTimes
 from starload.plans.warehouse import BATCH_SOURCE, Feed, Warehouse
-from starload.session import materialize, use_utc, work_dir
+from starload.session import save, use_utc, work_dir
 from starload.sources import lake, landed, pages
 from starload.sources.listing import Extraction
 from starload.sources.tables import read_table
@@ -178,7 +178,7 @@ def load_page_files(warehouse: Warehouse, files: str, responses: DataFrame) -> l
     batch = LoadTimes.number(F.col("batch_ts")).alias("batch_id")
     index = responses.join(run_times(responses), "run_id").select("page_id", *PAGE_KEY, "url", "http_status", "batch_ts", batch)
     index = index.join(F.broadcast(warehouse.log(spark).select("batch_id")), "batch_id", "left_anti")  # one row per batch
-    docs = materialize(read_page_files(spark, files).join(index, "page_id"))
+    docs = save(read_page_files(spark, files).join(index, "page_id"))
     staged = docs.filter("reason is null").select(
         "page_id", *PAGE_KEY, "url", "batch_id", F.col("batch_ts").alias("copied_at"), F.posexplode("bikes").alias("place", "raw")
     )
