@@ -81,6 +81,23 @@ def test_stream_restates_batches_for_late_files(spark, whole, tmp_path):
     assert state(wh, spark) == state(whole, spark)
 
 
+def test_a_micro_batch_adapts_its_tasks_to_its_few_rows(spark, tmp_path, monkeypatch):
+    adaptive = []
+    replace = Warehouse._replace
+
+    def noting(self, rows, *args):
+        adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        replace(self, rows, *args)
+
+    monkeypatch.setattr(Warehouse, "_replace", noting)
+    wh = Warehouse(f"{tmp_path}/wh", FEED_CLOCK)
+    land(spark, tmp_path, FILES[:3])
+    LandingStream(wh, f"{tmp_path}/lake", f"{tmp_path}/inventory", f"{tmp_path}/checkpoint").run(spark)
+    assert adaptive == ["true", "true"]
+    assert rows(wh.quarantine(spark).select("filename", "line_no")) == [("f1", 1), ("f3", 2)]
+    assert wh.pending(spark).count() == 4
+
+
 def test_one_batch_at_a_time_with_rejected_batches_between(spark, whole, tmp_path):
     wh = Warehouse(str(tmp_path), FEED_CLOCK)
     lines = spark.createDataFrame([r for f in FILES for r in f], SCHEMA)
