@@ -1,0 +1,32 @@
+"""New files are read the same way whether one task reads them all or several share them. The files are made up for the tests."""
+
+import datetime as dt
+
+import pytest
+
+from starload.sources import lake
+
+TEXTS = {"plain": 'a\nb\n', "open": "a\n\nb", "returns": "a\r\nb\r\n\r\n", "blank": "\n", "blanks": "\n\n", "empty": "", "other": "é x\x0cy\rz\n"}
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    (tmp_path / "lake").mkdir()
+    for name, text in TEXTS.items():
+        (tmp_path / "lake" / name).write_text(text, encoding="utf-8", newline="")
+    index = [(name, f"s3://{name}", 1, ["u1", "u2"], dt.datetime(2026, 9, 1)) for name in [*TEXTS, "not new"]]
+    spark.createDataFrame(index, lake.INVENTORY_SCHEMA).write.parquet(f"{tmp_path}/inventory")
+    return tmp_path
+
+
+def test_one_task_reads_a_few_small_files(spark, folder, monkeypatch):
+    paths = {name: f"{folder}/lake/{name}" for name in TEXTS}
+    lines, few = lake.read_new_files(spark, paths, f"{folder}/inventory")
+    assert few and lines.rdd.getNumPartitions() == 1
+    got = sorted(map(tuple, lines.collect()), key=repr)
+    assert [r[5] for r in got if r[1] == "s3://open"] == ["a", "", "b"]
+
+    monkeypatch.setattr(lake, "FEW_BYTES", 10)
+    shared, few = lake.read_new_files(spark, paths, f"{folder}/inventory")
+    assert not few and shared.dtypes == lines.dtypes
+    assert sorted(map(tuple, shared.collect()), key=repr) == got
